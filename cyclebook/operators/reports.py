@@ -332,32 +332,40 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
 
 
 # -- notices the exact routing phrases miss -------------------------------------
-def _fold(text: str | None) -> str | None:
+NOTICE_PHRASES = {"replacement": C.CARD_REPLACED_PHRASE, "waiver": C.FEE_WAIVER_PHRASE}
+
+
+def fold_text(text: str | None) -> str | None:
+    """NFKD-decomposed, combining marks removed, lower-cased, leading space removed."""
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFKD", text)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return bare.lower().lstrip()
-
+    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower().lstrip()
 
-_FOLDED_PHRASES = {
-    "replacement": _fold(C.CARD_REPLACED_PHRASE),
-    "waiver": _fold(C.FEE_WAIVER_PHRASE),
-}
 
+def folded_notice_udf():
+    """A vectorised UDF naming the notice a description is once folded.
 
-@F.pandas_udf("string")
-def folded_notice(desc: pd.Series) -> pd.Series:
-    """Which notice a description is once case, accents, form and leading space are ignored."""
-    def label(text):
-        folded = _fold(text)
-        if folded is None:
+    Built as a closure over plain values so executors need nothing but the
+    standard library to run it.
+    """
+    folded = {name: fold_text(p) for name, p in NOTICE_PHRASES.items()}
+
+    def label(desc: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(text):
+            if text is None:
+                return None
+            d = ud.normalize("NFKD", text)
+            f = "".join(ch for ch in d if not ud.combining(ch)).lower().lstrip()
+            for name, phrase in folded.items():
+                if f.startswith(phrase):
+                    return name
             return None
-        for name, phrase in _FOLDED_PHRASES.items():
-            if folded.startswith(phrase):
-                return name
-        return None
-    return desc.map(label)
+        return desc.map(one)
+
+    return F.pandas_udf(label, "string")
 
 
 def near_miss_descriptions(transactions: DataFrame) -> DataFrame:
@@ -365,7 +373,7 @@ def near_miss_descriptions(transactions: DataFrame) -> DataFrame:
     desc = F.col("desc_transacao")
     exact = {"replacement": desc.startswith(C.CARD_REPLACED_PHRASE),
              "waiver": desc.startswith(C.FEE_WAIVER_PHRASE)}
-    tagged = transactions.select(folded_notice(desc).alias("PHRASE"), desc,
+    tagged = transactions.select(folded_notice_udf()(desc).alias("PHRASE"), desc,
                                  "vlr_transacao_original")
     misses = tagged.filter(
         ((F.col("PHRASE") == "replacement") & ~F.coalesce(exact["replacement"], F.lit(False)))
@@ -374,7 +382,7 @@ def near_miss_descriptions(transactions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ROWS"),
         F.count(F.when(F.col("vlr_transacao_original") == 0, 1)).alias("ZERO_AMOUNT"))
     phrases = transactions.sparkSession.createDataFrame(
-        [(p,) for p in _FOLDED_PHRASES], "PHRASE string")
+        [(p,) for p in NOTICE_PHRASES], "PHRASE string")
     return (F.broadcast(phrases).join(counts, "PHRASE", "left")
             .select("PHRASE", F.coalesce("ROWS", F.lit(0)).cast("bigint").alias("ROWS"),
                     F.coalesce("ZERO_AMOUNT", F.lit(0)).cast("bigint").alias("ZERO_AMOUNT")))

@@ -35,6 +35,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._schemas: dict[str, T.StructType] = {}
 
     # -- locations -----------------------------------------------------
     def path(self, name: str) -> str:
@@ -50,6 +51,8 @@ class Store:
         return p.getFileSystem(conf), p
 
     def exists(self, name: str) -> bool:
+        if name in self._schemas:
+            return True
         fs, p = self._fs(self._schema_path(name))
         return bool(fs.exists(p))
 
@@ -60,13 +63,28 @@ class Store:
 
     # -- schema --------------------------------------------------------
     def schema(self, name: str) -> T.StructType:
-        text = self.spark.read.text(self._schema_path(name)).first()[0]
-        return T.StructType.fromJson(json.loads(text))
+        if name not in self._schemas:
+            fs, p = self._fs(self._schema_path(name))
+            stream = fs.open(p)
+            try:
+                jvm = self.spark.sparkContext._jvm
+                text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            self._schemas[name] = T.StructType.fromJson(json.loads(text))
+        return self._schemas[name]
 
     def _write_schema(self, name: str, schema: T.StructType) -> None:
-        payload = json.dumps(schema.jsonValue())
-        (self.spark.createDataFrame([(payload,)], "value string")
-         .coalesce(1).write.mode("overwrite").text(self._schema_path(name)))
+        """Record the column list of a table in one small file beside its data."""
+        clean = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata)
+                              for f in schema.fields])
+        fs, p = self._fs(self._schema_path(name))
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps(clean.jsonValue()).encode("utf-8")))
+        finally:
+            out.close()
+        self._schemas[name] = clean
 
     def widen(self, name: str, schema: T.StructType) -> T.StructType:
         """Add to the stored column list the columns of ``schema`` it lacks."""
