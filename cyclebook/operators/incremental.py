@@ -79,6 +79,12 @@ def delta_filter(feed: DataFrame, mark: Mark, run_ts: dt.datetime) -> DataFrame:
         & (F.col("ingestion_timestamp") <= instant(run_ts)))
 
 
+def since_mark(feed: DataFrame, mark: Mark) -> DataFrame:
+    """Rows a continuous load takes: cut-off >= mark date and landed after the mark."""
+    return feed.filter((F.col("ingestion_ref_date") >= F.lit(mark.date))
+                       & (F.col("ingestion_timestamp") > instant(mark.ts)))
+
+
 def late_filter(feed: DataFrame, mark: Mark) -> DataFrame:
     """Rows landed after the mark with an older cut-off, which delta_filter skips."""
     return feed.filter((F.col("ingestion_ref_date") < F.lit(mark.date))

@@ -62,15 +62,25 @@ def route_invoices(staged: DataFrame, master: DataFrame, run_ts: dt.datetime) ->
     columns, the account among them) and the master lookup both reuse that
     partitioning, so the invoices are shuffled a single time.
     """
-    acct = strip_padding("NM_CONTA")
-    keyed = staged.withColumn("CONTA_CONTA", acct).repartition("CONTA_CONTA").distinct()
-    invoices = keyed.select(
+    keyed = staged.withColumn("CONTA_CONTA", strip_padding("NM_CONTA"))
+    deduped = keyed.repartition("CONTA_CONTA").distinct()
+    return route_distinct_invoices(deduped, master, load_time(run_ts))
+
+
+def route_distinct_invoices(deduped: DataFrame, master: DataFrame, loaded_at: F.Column) -> DataFrame:
+    """Route staged invoices that are already free of exact repeats.
+
+    ``deduped`` may be a stream; the master is a static lookup.
+    """
+    if "CONTA_CONTA" not in deduped.columns:
+        deduped = deduped.withColumn("CONTA_CONTA", strip_padding("NM_CONTA"))
+    invoices = deduped.select(
         compact_date("DATA_VENCIMENTO").alias("OUT_CYCLE_DATE"),
         F.col("CONTA_CONTA"),
         billing_start("DATA_CORTE").alias("BILLING_DATE_INI"),
         F.col("DATA_CORTE").cast("string").alias("BILLING_DATE_FIM"),
         *[as_amount(src).alias(dst) for dst, src in INVOICE_AMOUNTS],
-        load_time(run_ts).alias("DT_CARGA"),
+        loaded_at.alias("DT_CARGA"),
         F.col("DATA_CORTE"),
         F.col("NOME_ARQUIVO_RESUMIDO").alias("NOME_ARQUIVO"),
         F.col("PRODUTO"), F.col("EMPRESA"),
