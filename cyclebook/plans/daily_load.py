@@ -16,6 +16,7 @@ one computation of each router.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,17 @@ class LoadResult:
     max_key: int | None
 
 
+def concurrently(*steps):
+    """Run independent steps as concurrent Spark jobs and return their results in order.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so small independent writes share the cluster instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def seed_control_log(store: Store, log: DataFrame | None) -> None:
     """Start the store's control log from an existing log, once."""
     if store.exists(CONTROL_LOG) or log is None:
@@ -87,42 +99,51 @@ def run_daily_load(spark: SparkSession, inputs: Inputs, store: Store,
         mark = read_mark(stored_control_log(store))
     batch = mark.batch_id
 
-    st_acc = store.replace(staging.stage_accounts(inputs.accounts, mark, run_ts), "work_accounts")
-    st_txn = store.replace(staging.stage_transactions(inputs.transactions, mark, run_ts),
-                           "work_transactions")
-    st_cus = store.replace(staging.stage_customers(inputs.customers, mark, run_ts),
-                           "work_customers")
-    st_bar = store.replace(staging.stage_barcodes(inputs.barcodes, mark, run_ts), "work_barcodes")
+    st_acc, st_txn, st_cus, st_bar = concurrently(*[
+        (lambda kind=kind: store.replace(
+            staging.stage(inputs.feed(kind), kind, mark, run_ts), f"work_{kind}"))
+        for kind in ("accounts", "transactions", "customers", "barcodes")])
 
-    r_inv = store.replace(routing.route_invoices(st_acc, inputs.master, run_ts), "router_invoices")
-    r_txn = store.replace(routing.route_transactions(st_txn), "router_transactions")
+    r_inv, r_txn = concurrently(
+        lambda: store.replace(routing.route_invoices(st_acc, inputs.master, run_ts),
+                              "router_invoices"),
+        lambda: store.replace(routing.route_transactions(st_txn), "router_transactions"))
     r_stm = store.replace(
         routing.route_statements(routing.valid_invoices(r_inv),
                                  routing.printable_transactions(r_txn), st_cus, st_bar,
                                  settings.hot_key_support, settings.salt_buckets),
         "router_statements")
 
-    store.write_batch(routing.unknown_accounts(r_inv), "unknown_accounts", batch)
-    store.write_batch(routing.small_balances(r_inv), "small_balances", batch)
-    store.write_batch(routing.rejected_transactions(r_txn), "rejected_transactions", batch)
-    store.write_batch(routing.invoices_without_transactions(r_stm),
-                      "invoices_without_transactions", batch)
-
-    summary = store.replace(statements.statement_summary(r_stm), "work_summary")
-    to_store = summary
-    if summary_contract is not None:
-        to_store = enforce(summary.select(*[f.name for f in summary_contract.fields]),
-                           SUMMARY, summary_contract)
-    store.upsert(to_store, SUMMARY, SUMMARY_KEY, "CYCLE_DATE")
-
-    base = statements.key_base(store.max_value(DETAIL, "SERNO", exclude_batch=batch))
-    detail = statements.statement_detail(r_stm, base, settings.range_partitions)
-    store.write_batch(detail, DETAIL, batch)
+    summary, *_ = concurrently(
+        lambda: store.replace(statements.statement_summary(r_stm), "work_summary"),
+        lambda: store.write_batch(routing.unknown_accounts(r_inv), "unknown_accounts", batch),
+        lambda: store.write_batch(routing.small_balances(r_inv), "small_balances", batch),
+        lambda: store.write_batch(routing.rejected_transactions(r_txn),
+                                  "rejected_transactions", batch),
+        lambda: store.write_batch(routing.invoices_without_transactions(r_stm),
+                                  "invoices_without_transactions", batch))
+
+    def store_summary():
+        to_store = summary
+        if summary_contract is not None:
+            to_store = enforce(summary.select(*[f.name for f in summary_contract.fields]),
+                               SUMMARY, summary_contract)
+        store.upsert(to_store, SUMMARY, SUMMARY_KEY, "CYCLE_DATE")
+
+    def store_detail():
+        base = statements.key_base(store.max_value(DETAIL, "SERNO", exclude_batch=batch))
+        detail = statements.statement_detail(r_stm, base, settings.range_partitions)
+        store.write_batch(detail, DETAIL, batch)
+
+    def store_totals():
+        return store.replace(controls.control_totals(r_inv, r_txn, r_stm, summary, run_ts),
+                             "work_control_totals")
+
+    _, _, totals = concurrently(store_summary, store_detail, store_totals)
     written = store.read(DETAIL).filter(F.col(BATCH) == batch)
     kstats = written.agg(F.count(F.lit(1)), F.min("SERNO"), F.max("SERNO")).first()
 
-    totals = store.replace(
-        controls.control_totals(r_inv, r_txn, r_stm, summary, run_ts), "work_control_totals")
+    # The control log moves the mark, so it is written only after every other output.
     if stop_before_control:
         raise StoppedBeforeControl(f"stopped before the control write of batch {batch}")
     store.upsert(totals, CONTROL_LOG, controls.CONTROL_KEY, "DT_TOTALASSUNETL")

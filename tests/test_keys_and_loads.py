@@ -97,7 +97,6 @@ def test_store_upsert_matches_null_keys(spark, tmp_path):
     store.upsert(a, "t", ["p", "k"], "p")
     b = spark.createDataFrame([("d1", None, 3), ("d2", "k", 4)], "p string, k string, v int")
     store.upsert(b, "t", ["p", "k"], "p")
-    got = sorted(tuple(r) for r in store.read("t").select("p", "k", "v").collect())
+    got = sorted((tuple(r) for r in store.read("t").select("p", "k", "v").collect()), key=str)
     assert got == sorted([("d1", None, 3), ("d1", "k", 2), ("d2", "k", 4)], key=str)
-    assert sorted(got, key=str) == sorted(got, key=str)
     assert os.path.isdir(str(tmp_path / "s" / "t"))

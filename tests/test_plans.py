@@ -10,6 +10,7 @@ def plan(df) -> str:
 
 
 def test_staging_filters_reach_the_scan(spark, small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
     p = plan(q.stage_transactions(spark, small))
     assert "PushedFilters" in p
     assert "GreaterThanOrEqual(ingestion_ref_date" in p
