@@ -13,22 +13,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HOT = "_hot_key"
 SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, keys: list[str], support: float) -> DataFrame:
-    """Keys that may hold at least ``support`` of the rows, as a small DataFrame.
+    """Keys that may hold at least ``support`` of the rows, as a small local DataFrame.
 
     freqItems may return false positives but never misses a key above the
-    support; its result holds at most about 1/support keys.
+    support; its single result row holds at most about 1/support keys, so it
+    is brought to the driver once and reused by both sides of the join.
     """
-    sketch = df.select(F.struct(*keys).alias("_k")).freqItems(["_k"], support)
-    return (sketch.select(F.explode("_k_freqItems").alias("_k"))
-            .select(*[F.col(f"_k.{k}").alias(k) for k in keys])
-            .dropDuplicates()
-            .withColumn(HOT, F.lit(True)))
+    sketch = df.select(F.struct(*keys).alias("_k")).freqItems(["_k"], support).first()
+    found = {tuple(item) for item in sketch[0]}
+    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(HOT, T.BooleanType())])
+    return df.sparkSession.createDataFrame([(*k, True) for k in sorted(found, key=str)], schema)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",

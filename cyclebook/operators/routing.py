@@ -40,10 +40,11 @@ TRANSACTION_COLUMNS = ["TRANSACAO_CONTA", "TRANSACAO_CARTAO", "TRANSACAOI_TRXN_D
 
 def current_serials(master: DataFrame) -> DataFrame:
     """Distinct (COD_CONTA, SERNO_ODS) of current master rows; serials read as numbers."""
-    return (master.filter(F.col("tmp_fim_validade").isNull())
-            .select(F.col("cod_conta").alias("COD_CONTA"),
-                    F.col("cod_conta_origem").try_cast("decimal(38,9)").alias("SERNO_ODS"))
-            .distinct())
+    current = master.filter(F.col("tmp_fim_validade").isNull()).select(
+        F.col("cod_conta").alias("COD_CONTA"),
+        F.col("cod_conta_origem").try_cast("decimal(38,9)").alias("SERNO_ODS"))
+    # Partitioned once by account: the distinct and the lookup join share it.
+    return current.repartition("COD_CONTA").distinct()
 
 
 def invoice_route(serial, closing) -> F.Column:
@@ -201,7 +202,13 @@ def route_statements(valid: DataFrame, printable: DataFrame, customers: DataFram
     the distinct transaction keys, instead of one outer join, so neither side
     of a skewed key lands in a single task.
     """
-    pairs = statement_pairs(valid, customers, barcodes)
+    return route_statements_from_pairs(statement_pairs(valid, customers, barcodes), printable,
+                                       support, buckets)
+
+
+def route_statements_from_pairs(pairs: DataFrame, printable: DataFrame, support: float = 0.01,
+                                buckets: int = 16) -> DataFrame:
+    """route_statements from already joined statement pairs (see ``statement_pairs``)."""
     txn = _transaction_side(printable)
     matched = salted_join(txn, pairs, ["_acct", "_cut"], "inner", support, buckets)
     matched = matched.withColumn("ROUTE_GROUP", F.lit(C.ROUTE_STATEMENT))

@@ -16,6 +16,8 @@ one computation of each router.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -30,6 +32,8 @@ from cyclebook.sinks.store import BATCH, Store
 from cyclebook.sources.contracts import CONTRACTS, enforce
 from cyclebook.sources.feeds import Inputs
 
+LOG = logging.getLogger(__name__)
+
 CONTROL_LOG = "control_log"
 SUMMARY = "statement_summary"
 DETAIL = "statement_detail"
@@ -61,9 +65,12 @@ def concurrently(*steps):
     Spark schedules jobs submitted from several driver threads side by side,
     so small independent writes share the cluster instead of queueing.
     """
+    started = time.perf_counter()
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
+        out = [f.result() for f in futures]
+    LOG.info("%d concurrent steps took %.2fs", len(steps), time.perf_counter() - started)
+    return out
 
 
 def seed_control_log(store: Store, log: DataFrame | None) -> None:
@@ -108,10 +115,11 @@ def run_daily_load(spark: SparkSession, inputs: Inputs, store: Store,
         lambda: store.replace(routing.route_invoices(st_acc, inputs.master, run_ts),
                               "router_invoices"),
         lambda: store.replace(routing.route_transactions(st_txn), "router_transactions"))
+    pairs = store.replace(routing.statement_pairs(routing.valid_invoices(r_inv), st_cus, st_bar),
+                          "work_statement_pairs")
     r_stm = store.replace(
-        routing.route_statements(routing.valid_invoices(r_inv),
-                                 routing.printable_transactions(r_txn), st_cus, st_bar,
-                                 settings.hot_key_support, settings.salt_buckets),
+        routing.route_statements_from_pairs(pairs, routing.printable_transactions(r_txn),
+                                            settings.hot_key_support, settings.salt_buckets),
         "router_statements")
 
     summary, *_ = concurrently(

@@ -11,7 +11,6 @@ predicates.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -115,34 +114,43 @@ def check_feed(df: DataFrame, feed: str) -> DataFrame:
     return df
 
 
-@dataclass
 class Inputs:
-    """The four feeds plus the account master and the control log of one run."""
+    """The four feeds plus the account master and the control log of one run.
 
-    accounts: DataFrame
-    transactions: DataFrame
-    customers: DataFrame
-    barcodes: DataFrame
-    master: DataFrame
-    control_log: DataFrame | None
+    Tables are opened on first use, so a job reads the schemas of only the
+    tables it touches.  Feeds are checked against their declared schema when
+    opened.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, env: str = "prd",
+                 control_log_dir: str | None = None, check: bool = True,
+                 tables: dict[str, DataFrame] | None = None):
+        self._spark, self._base, self._env = spark, base_dir, env
+        self._log_dir, self._check = control_log_dir or base_dir, check
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def feed(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            if name in FEED_TABLES:
+                df = read_feed(self._spark, self._base, name, self._env)
+                self._tables[name] = check_feed(df, name) if self._check else df
+            elif name == "master":
+                self._tables[name] = read_table(self._spark, self._base, MASTER_TABLE)
+            elif name == "control_log":
+                self._tables[name] = read_table(self._spark, self._log_dir, CONTROL_LOG_TABLE)
+            else:
+                raise KeyError(name)
+        return self._tables[name]
+
+    accounts = property(lambda self: self.feed("accounts"))
+    transactions = property(lambda self: self.feed("transactions"))
+    customers = property(lambda self: self.feed("customers"))
+    barcodes = property(lambda self: self.feed("barcodes"))
+    master = property(lambda self: self.feed("master"))
+    control_log = property(lambda self: self.feed("control_log"))
 
 
 def load_inputs(spark: SparkSession, base_dir: str, env: str = "prd",
                 control_log_dir: str | None = None, check: bool = True) -> Inputs:
-    """Read all inputs of a load from a landing folder, checking feed schemas."""
-    feeds = {}
-    for name in FEED_TABLES:
-        df = read_feed(spark, base_dir, name, env)
-        feeds[name] = check_feed(df, name) if check else df
-    log_base = control_log_dir or base_dir
-    return Inputs(
-        accounts=feeds["accounts"],
-        transactions=feeds["transactions"],
-        customers=feeds["customers"],
-        barcodes=feeds["barcodes"],
-        master=read_table(spark, base_dir, MASTER_TABLE),
-        control_log=read_table(spark, log_base, CONTROL_LOG_TABLE),
-    )
+    """The inputs of a load in a landing folder; feed schemas are checked when opened."""
+    return Inputs(spark, base_dir, env, control_log_dir, check)
