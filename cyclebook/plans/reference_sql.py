@@ -514,6 +514,36 @@ UNION ALL SELECT 'transactions', count(*), true FROM statement_transactions
 UNION ALL SELECT 'customers', count(*), true FROM statement_customers
 UNION ALL SELECT 'barcodes', count(*), true FROM statement_barcodes"""
 
+def _profile_sql() -> str:
+    """Per table and column: rows, NULLs, distinct values, padded values, longest text."""
+    from pyspark.sql import types as T
+
+    from cyclebook.sources.contracts import CONTRACTS
+    from cyclebook.sources.feeds import FEED_SCHEMAS, FEED_TABLES, MASTER_SCHEMA
+
+    tables = {FEED_TABLES[k]: v for k, v in FEED_SCHEMAS.items()}
+    tables["account_master"] = MASTER_SCHEMA
+    tables["control_log"] = T.StructType([T.StructField(f.name.lower(), f.dataType)
+                                          for f in CONTRACTS["control_totals"].fields])
+    ws = r"[ \t\n\r\f\v]"
+    parts = []
+    for table, schema in tables.items():
+        for f in schema.fields:
+            c = f.name
+            if isinstance(f.dataType, T.StringType):
+                padded = f"count(*) FILTER (WHERE regexp_matches({c}, '^{ws}|{ws}$'))"
+                longest = f"CAST(coalesce(max(length({c})), 0) AS INTEGER)"
+            else:
+                padded, longest = "CAST(NULL AS BIGINT)", "CAST(NULL AS INTEGER)"
+            parts.append(
+                f"SELECT '{table}' AS TABLE_NAME, '{c}' AS COLUMN_NAME, count(*) AS ROWS, "
+                f"count(*) - count({c}) AS NULLS, count(DISTINCT {c}) AS DISTINCT_VALUES, "
+                f"{padded} AS PADDED, {longest} AS MAX_LENGTH FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_QUALITY_PROFILE_SQL = _profile_sql()
+
 # Jobs stated above, by job name.
 REFERENCE_SQL: dict[str, str] = {
     "stage_accounts": STAGE_ACCOUNTS_SQL,
@@ -563,4 +593,5 @@ REFERENCE_SQL: dict[str, str] = {
     "safe_cast_accounts": SAFE_CAST_ACCOUNTS_SQL,
     "pii_mask": PII_MASK_SQL,
     "source_scan": SOURCE_SCAN_SQL,
+    "feed_quality_profile": FEED_QUALITY_PROFILE_SQL,
 }

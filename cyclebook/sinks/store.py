@@ -118,11 +118,16 @@ class Store:
         self._write_schema(name, df.schema)
         return self.read(name)
 
-    def write_batch(self, df: DataFrame, name: str, batch_id: str) -> None:
-        """Store df as batch ``batch_id``, replacing an earlier attempt of that batch."""
+    def write_batch(self, df: DataFrame, name: str, batch_id: str,
+                    partition_by: tuple[str, ...] = ()) -> None:
+        """Store df as batch ``batch_id``, replacing an earlier attempt of that batch.
+
+        ``partition_by`` adds leading partition columns (such as the cut-off
+        date) so that readers filtering or joining on them prune partitions.
+        """
         out = df.withColumn(BATCH, F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self.path(name)))
+         .partitionBy(*partition_by, BATCH).parquet(self.path(name)))
         self.widen(name, out.schema)
 
     def read_batches(self, name: str, exclude: str | None = None) -> DataFrame | None:

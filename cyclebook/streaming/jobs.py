@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cyclebook.config import DEFAULT_RUN_TS
 from cyclebook.functions.dates import load_time, local_wall_clock
 from cyclebook.functions.text import strip_padding
-from cyclebook.operators import reports, routing, statements
+from cyclebook.operators import routing, statements
 from cyclebook.operators.incremental import Mark, read_mark, since_mark
 from cyclebook.operators.staging import STAGED_COLUMNS, stage_rows
 from cyclebook.session import new_store_dir, prepare
@@ -143,8 +143,10 @@ def streaming_route_counts(spark: SparkSession, base_dir: str, store_dir: str |
 FEEDS = ("accounts", "transactions", "customers", "barcodes")
 
 
-def _all_feeds_stream(spark: SparkSession, base_dir: str, mark: Mark) -> DataFrame:
-    parts = [since_mark(feed_stream(spark, base_dir, f), mark).withColumn("_feed", F.lit(f))
+def _all_feeds_stream(spark: SparkSession, base_dir: str, mark: Mark,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    parts = [since_mark(feed_stream(spark, base_dir, f, max_files_per_trigger=max_files_per_trigger),
+                        mark).withColumn("_feed", F.lit(f))
              for f in FEEDS]
     out = parts[0]
     for p in parts[1:]:
@@ -165,7 +167,7 @@ def refresh_statements(spark: SparkSession, store: Store, master: DataFrame, bat
     touched = []
     for kind in FEEDS:
         staged = _staged_from_union(batch, kind)
-        store.write_batch(staged, f"stream_{kind}", batch_id)
+        store.write_batch(staged, f"stream_{kind}", batch_id, partition_by=("DATA_CORTE",))
         touched.append(staged.select(strip_padding("NM_CONTA").alias("_acct"),
                                      F.col("DATA_CORTE").alias("_cut")))
     keys = touched[0]
@@ -174,6 +176,7 @@ def refresh_statements(spark: SparkSession, store: Store, master: DataFrame, bat
     keys = keys.distinct()
 
     def stored(kind: str) -> DataFrame:
+        # Partitioned by cut-off date: the semi join below reads only touched cut-offs.
         df = store.read(f"stream_{kind}").drop(BATCH)
         k = df.select("*", strip_padding("NM_CONTA").alias("_acct"),
                       F.col("DATA_CORTE").alias("_cut"))
@@ -196,7 +199,7 @@ def streaming_statement_summary(spark: SparkSession, base_dir: str, store_dir: s
     store = Store(spark, store_dir or new_store_dir(spark, "stream-summary"))
     mark = _mark(spark, base_dir)
     master = read_table(spark, base_dir, "account_master")
-    stream = _all_feeds_stream(spark, base_dir, mark)
+    stream = _all_feeds_stream(spark, base_dir, mark, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.persist()
