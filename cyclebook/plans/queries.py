@@ -407,7 +407,13 @@ def pii_mask(spark, base_dir):
 
 
 def source_scan(spark, base_dir, env: str = "prd"):
-    return reports.source_scan(open_run(spark, base_dir, RunSettings(env=env)).inputs)
+    """Feeds of the chosen environment with their row counts and schema check.
+
+    The report opens feeds unchecked so a mismatch shows as SCHEMA_OK false;
+    a load opening the same feeds fails instead.
+    """
+    prepare(spark)
+    return reports.source_scan(load_inputs(spark, base_dir, env, check=False))
 
 
 # -- approximations --------------------------------------------------------------------------

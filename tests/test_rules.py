@@ -156,3 +156,25 @@ def test_fold_text():
     assert fold_text("  CARTÃO FOI SUBSTITUÍDO POR") == "cartao foi substituido por"
     assert fold_text("Cartão") == "cartao"
     assert fold_text(None) is None
+
+
+def test_schema_check_fails_the_load_but_not_the_report(spark, tmp_path, small):
+    import os
+
+    import pytest as _pytest
+
+    from cyclebook.plans import queries as q
+    from cyclebook.sources.feeds import SchemaMismatch, load_inputs
+
+    base = str(tmp_path)
+    for t in ("statement_accounts", "statement_customers", "statement_barcodes", "account_master",
+              "control_log"):
+        spark.read.parquet(os.path.join(small, f"{t}.parquet")).write.parquet(
+            os.path.join(base, f"{t}.parquet"))
+    tx = spark.read.parquet(os.path.join(small, "statement_transactions.parquet"))
+    tx.withColumn("vlr_transacao_original", F.col("vlr_transacao_original").cast("double")) \
+      .write.parquet(os.path.join(base, "statement_transactions.parquet"))
+    report = {r["FEED"]: r["SCHEMA_OK"] for r in q.source_scan(spark, base).collect()}
+    assert report == {"accounts": True, "transactions": False, "customers": True, "barcodes": True}
+    with _pytest.raises(SchemaMismatch):
+        load_inputs(spark, base).transactions
