@@ -98,8 +98,8 @@ def self_delta_filter(feed: DataFrame, target: DataFrame, date_col: str = "dt_to
     The target's maximum is an uncorrelated scalar subquery that Spark
     evaluates once; an empty target gives NULL, which lets nothing through.
     """
-    newest = target.agg(compact_date(F.max(date_col)).alias("_newest"))
-    return feed.join(newest, F.col(ref_col) >= F.col("_newest"), "left_semi")
+    newest = target.agg(compact_date(F.max(date_col))).scalar()
+    return feed.filter(F.col(ref_col) >= newest)
 
 
 def next_load_date(log: DataFrame) -> DataFrame:

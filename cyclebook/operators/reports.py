@@ -13,7 +13,7 @@ import unicodedata
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,19 +245,22 @@ def billing_window_violations(routed_statements: DataFrame) -> DataFrame:
 
 # -- single-table views ---------------------------------------------------------
 def hot_accounts(transactions: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` accounts by transaction rows (a top-k report), with card counts and share."""
-    total = transactions.agg(F.count(F.lit(1)).alias("_all"))
+    """The ``top`` accounts by transaction rows (a top-k report), with card counts and share.
+
+    Counts aggregate partially before the shuffle; the top-k keeps ``top`` rows
+    per task; the table's row count is a scalar subquery.
+    """
+    total = transactions.agg(F.count(F.lit(1))).scalar()
     per = (transactions.select(strip_padding("nm_conta").alias("ACCOUNT"),
                                strip_padding("nm_cartao").alias("_card"))
            .filter(F.col("ACCOUNT").isNotNull())
            .groupBy("ACCOUNT").agg(F.count(F.lit(1)).alias("ROWS"),
                                    F.countDistinct("_card").alias("CARDS")))
     best = per.orderBy(F.col("ROWS").desc(), F.col("ACCOUNT").asc()).limit(top)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("ROWS").desc(), F.col("ACCOUNT").asc())
-    return best.crossJoin(F.broadcast(total)).select(
+    return best.select(
         F.row_number().over(w).cast("int").alias("RANK"), "ACCOUNT", "ROWS", "CARDS",
-        (F.col("ROWS") / F.col("_all")).cast("double").alias("SHARE"))
+        (F.col("ROWS") / total).cast("double").alias("SHARE"))
 
 
 def legacy_date_text(accounts: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 * distinct accounts per cut-off and company: HyperLogLog++ (approx_count_distinct);
 * balance quantiles per cut-off: Greenwald-Khanna summaries (percentile_approx);
 * heavy-hitter accounts: Spark's one-pass frequent-items sketch (at most
-  1/support candidates), then one filtered count of just those candidates.
+  2/share candidates), then one aggregate counting the candidates exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclebook.functions.text import company_of, file_name, strip_padding
@@ -37,16 +37,20 @@ def approx_balance_quantiles(accounts: DataFrame, accuracy: int = 10_000) -> Dat
 def approx_heavy_accounts(transactions: DataFrame, share: float = 0.01) -> DataFrame:
     """Accounts holding at least ``share`` of all rows.
 
-    The frequent-items sketch with half the share never misses such an
-    account; its candidates (at most 2/share) are then counted exactly in one
-    filtered aggregate, and those below ``share`` dropped.
+    Pass one: the frequent-items sketch with half the share never misses such
+    an account and returns at most 2/share candidates, a bounded list brought
+    to the driver.  Pass two: one aggregate counts every candidate exactly and,
+    in a single catch-all group, everything else, so the total comes from the
+    same pass.  Candidates below ``share`` of the total are dropped.
     """
     accts = transactions.select(strip_padding("nm_conta").alias("ACCOUNT"))
-    total = accts.agg(F.count(F.lit(1)).alias("_all"))
-    sketch = accts.filter(F.col("ACCOUNT").isNotNull()).freqItems(["ACCOUNT"], share / 2)
-    candidates = sketch.select(F.explode("ACCOUNT_freqItems").alias("ACCOUNT")).distinct()
-    counted = (accts.join(F.broadcast(candidates), "ACCOUNT", "left_semi")
-               .groupBy("ACCOUNT").agg(F.count(F.lit(1)).alias("_n")))
-    return (counted.crossJoin(F.broadcast(total))
-            .filter(F.col("_n") >= F.col("_all") * F.lit(share))
-            .select("ACCOUNT", F.col("_n").cast("double").alias("APPROX_ROWS")))
+    sketch = accts.filter(F.col("ACCOUNT").isNotNull()).freqItems(["ACCOUNT"], share / 2).first()
+    candidates = sorted(set(sketch[0]))
+    if not candidates:
+        return transactions.sparkSession.createDataFrame([], "ACCOUNT string, APPROX_ROWS double")
+    bucket = F.when(F.col("ACCOUNT").isin(candidates), F.col("ACCOUNT"))
+    counts = accts.groupBy(bucket.alias("_a")).agg(F.count(F.lit(1)).alias("_n"))
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_total = counts.withColumn("_all", F.sum("_n").over(everything))
+    return (with_total.filter(F.col("_a").isNotNull() & (F.col("_n") >= F.col("_all") * F.lit(share)))
+            .select(F.col("_a").alias("ACCOUNT"), F.col("_n").cast("double").alias("APPROX_ROWS")))
