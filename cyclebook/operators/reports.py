@@ -234,6 +234,23 @@ def orphan_transactions(staged_transactions: DataFrame, staged_accounts: DataFra
         F.countDistinct("NOME_ARQUIVO_RESUMIDO").alias("FILES"))
 
 
+def summary_key_collisions(summary: DataFrame) -> DataFrame:
+    """Summary rows of one run that share the upsert key (CYCLE_DATE, ACC_SERNO).
+
+    Such rows replace each other's stored copies on the next upsert.  The
+    distinct tax ids, payment slips, files and accounts behind each key tell
+    why they collide: a conflicting customer or slip, a resent file, or two
+    accounts sharing a serial.
+    """
+    per = summary.groupBy("CYCLE_DATE", "ACC_SERNO").agg(
+        F.count(F.lit(1)).alias("ROWS"),
+        F.countDistinct("CPF").alias("TAX_IDS"),
+        F.countDistinct("CD_BARRAFATURA").alias("SLIPS"),
+        F.countDistinct("NM_ARQORI").alias("FILES"),
+        F.countDistinct("CONTA").alias("ACCOUNTS"))
+    return per.filter(F.col("ROWS") > 1)
+
+
 def billing_window_violations(routed_statements: DataFrame) -> DataFrame:
     ready = take_route(routed_statements, C.ROUTE_STATEMENT)
     d = F.col("TRANSACAO_TRXN_DATE")

@@ -308,6 +308,10 @@ def orphan_transactions(spark, base_dir):
     return reports.orphan_transactions(run.staged("transactions"), run.staged("accounts"))
 
 
+def summary_key_collisions(spark, base_dir):
+    return reports.summary_key_collisions(open_run(spark, base_dir).summary)
+
+
 def billing_window_violations(spark, base_dir):
     return reports.billing_window_violations(open_run(spark, base_dir).routed_statements)
 

@@ -285,6 +285,12 @@ SELECT ROUTER, DATA_CORTE, NOME_ARQUIVO, ROUTE_GROUP, count(*) AS ROWS FROM (
   SELECT 'statements', DATA_CORTE, NOME_ARQUIVO, ROUTE_GROUP FROM route_statements
 ) GROUP BY ALL""")
 
+SUMMARY_KEY_COLLISIONS_SQL = _with("""
+SELECT CYCLE_DATE, ACC_SERNO, count(*) AS ROWS, count(DISTINCT CPF) AS TAX_IDS,
+       count(DISTINCT CD_BARRAFATURA) AS SLIPS, count(DISTINCT NM_ARQORI) AS FILES,
+       count(DISTINCT CONTA) AS ACCOUNTS
+FROM statement_summary GROUP BY CYCLE_DATE, ACC_SERNO HAVING count(*) > 1""")
+
 BILLING_WINDOW_VIOLATIONS_SQL = _with("""
 SELECT CONTA_CONTA, CYCLE_DATE, TRANSACAO_TRXN_DATE, BILLING_DATE_INI, BILLING_DATE_FIM,
        TRANSACAO_AMT_TRXN, NOME_ARQUIVO
@@ -569,6 +575,7 @@ REFERENCE_SQL: dict[str, str] = {
     "daily_statement_load": CONTROL_TOTALS_SQL,
     "route_counts": ROUTE_COUNTS_SQL,
     "billing_window_violations": BILLING_WINDOW_VIOLATIONS_SQL,
+    "summary_key_collisions": SUMMARY_KEY_COLLISIONS_SQL,
     "dropped_valid_invoices": DROPPED_VALID_INVOICES_SQL,
     "orphan_transactions": ORPHAN_TRANSACTIONS_SQL,
     "audit_columns": AUDIT_COLUMNS_SQL,
