@@ -8,18 +8,22 @@ run that stops before that write is simply run again: every other output is
 keyed by the batch of its incoming mark (or upserted by its business key), so
 the retry replaces what the failed attempt stored.
 
-Work tables are replaced and read back from storage, which cuts lineage and
-lets the reject tables, the statement tables and the control totals share
-one computation of each router.
+``LoadRun`` holds the steps of one run.  Each step stores its result on first
+use (work tables are replaced and read back, reject and detail tables are
+written per batch, the summary is upserted) and later steps read the stored
+result, which cuts lineage and lets the reject tables, the statement tables
+and the control totals share one computation of each router.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,25 +44,13 @@ DETAIL = "statement_detail"
 REJECT_TABLES = ("unknown_accounts", "small_balances", "rejected_transactions",
                  "invoices_without_transactions")
 SUMMARY_KEY = ["CYCLE_DATE", "ACC_SERNO"]
+FEEDS = ("accounts", "transactions", "customers", "barcodes")
 
 
 class StoppedBeforeControl(RuntimeError):
     """Raised when a run is told to stop before writing its control totals."""
 
 
-@dataclass
-class LoadResult:
-    mark: Mark
-    run_ts: dt.datetime
-    batch_id: str
-    control_rows: DataFrame
-    staged_invoices: int
-    summary_rows: int
-    detail_rows: int
-    min_key: int | None
-    max_key: int | None
-
-
 def concurrently(*steps):
     """Run independent steps as concurrent Spark jobs and return their results in order.
 
@@ -87,6 +79,144 @@ def stored_control_log(store: Store) -> DataFrame | None:
         *[F.col(c).alias(c.lower()) for c in ("DT_TOTALASSUNETL", "DT_INICARGA")])
 
 
+class LoadRun:
+    """The steps of one load into ``store``; each stores its result on first use."""
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, store: Store,
+                 settings: RunSettings | None = None,
+                 summary_contract: T.StructType | None = None):
+        self.spark, self.inputs, self.store = spark, inputs, store
+        self.settings = settings or RunSettings()
+        self.summary_contract = summary_contract
+        self.run_ts = as_utc(self.settings.run_ts)
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
+
+    def _once(self, name: str):
+        with self._guard:
+            return self._locks.setdefault(name, threading.Lock())
+
+    @cached_property
+    def mark(self) -> Mark:
+        s = self.settings
+        if s.mark_date is not None or s.mark_ts is not None:
+            return Mark(s.mark_date or DEFAULT_MARK.date, as_utc(s.mark_ts or DEFAULT_MARK.ts))
+        seed_control_log(self.store, self.inputs.control_log)
+        return read_mark(stored_control_log(self.store))
+
+    @property
+    def batch(self) -> str:
+        return self.mark.batch_id
+
+    # -- work tables ------------------------------------------------------------
+    def staged(self, kind: str) -> DataFrame:
+        """This run's rows of one feed, stored as the feed's work table."""
+        with self._once(f"staged_{kind}"):
+            name = f"work_{kind}"
+            if not hasattr(self, f"_{name}"):
+                staged = staging.stage(self.inputs.feed(kind), kind, self.mark, self.run_ts)
+                setattr(self, f"_{name}", self.store.replace(staged, name))
+            return getattr(self, f"_{name}")
+
+    @cached_property
+    def routed_invoices(self) -> DataFrame:
+        return self.store.replace(
+            routing.route_invoices(self.staged("accounts"), self.inputs.master, self.run_ts),
+            "router_invoices")
+
+    @cached_property
+    def routed_transactions(self) -> DataFrame:
+        return self.store.replace(routing.route_transactions(self.staged("transactions")),
+                                  "router_transactions")
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return routing.valid_invoices(self.routed_invoices)
+
+    @cached_property
+    def printable(self) -> DataFrame:
+        return routing.printable_transactions(self.routed_transactions)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return self.store.replace(
+            routing.statement_pairs(self.valid, self.staged("customers"), self.staged("barcodes")),
+            "work_statement_pairs")
+
+    @cached_property
+    def routed_statements(self) -> DataFrame:
+        return self.store.replace(
+            routing.route_statements_from_pairs(self.pairs, self.printable,
+                                                self.settings.hot_key_support,
+                                                self.settings.salt_buckets),
+            "router_statements")
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """This run's summary rows, stored as a work table."""
+        return self.store.replace(statements.statement_summary(self.routed_statements),
+                                  "work_summary")
+
+    # -- outputs ----------------------------------------------------------------
+    def reject(self, name: str) -> DataFrame:
+        """Store this batch of one reject table and return the stored batch."""
+        source = {"unknown_accounts": lambda: routing.unknown_accounts(self.routed_invoices),
+                  "small_balances": lambda: routing.small_balances(self.routed_invoices),
+                  "rejected_transactions":
+                      lambda: routing.rejected_transactions(self.routed_transactions),
+                  "invoices_without_transactions":
+                      lambda: routing.invoices_without_transactions(self.routed_statements)}[name]
+        self.store.write_batch(source(), name, self.batch)
+        return self.batch_rows(name)
+
+    def batch_rows(self, name: str) -> DataFrame:
+        return self.store.read(name).filter(F.col(BATCH) == self.batch).drop(BATCH)
+
+    def store_summary(self) -> DataFrame:
+        """Upsert this run's summary rows by (CYCLE_DATE, ACC_SERNO); returns them."""
+        rows = self.summary
+        if self.summary_contract is not None:
+            rows = enforce(rows.select(*self.summary_contract.fieldNames()), SUMMARY,
+                           self.summary_contract)
+        self.store.upsert(rows, SUMMARY, SUMMARY_KEY, "CYCLE_DATE")
+        return self.summary
+
+    def store_detail(self) -> DataFrame:
+        """Key this batch's detail above every key stored by other batches; returns it."""
+        stored_max = self.store.max_value(DETAIL, "SERNO", exclude_batch=self.batch)
+        detail = statements.statement_detail(self.routed_statements,
+                                             statements.key_base(stored_max),
+                                             self.settings.range_partitions)
+        self.store.write_batch(detail, DETAIL, self.batch)
+        return self.batch_rows(DETAIL)
+
+    @cached_property
+    def totals(self) -> DataFrame:
+        return self.store.replace(
+            controls.control_totals(self.routed_invoices, self.routed_transactions,
+                                    self.routed_statements, self.summary, self.run_ts),
+            "work_control_totals")
+
+    def store_totals(self) -> DataFrame:
+        """Upsert this run's control rows into the control log; this moves the mark."""
+        seed_control_log(self.store, self.inputs.control_log)
+        self.store.upsert(self.totals, CONTROL_LOG, controls.CONTROL_KEY, "DT_TOTALASSUNETL")
+        return self.totals
+
+
+@dataclass
+class LoadResult:
+    mark: Mark
+    run_ts: dt.datetime
+    batch_id: str
+    control_rows: DataFrame
+    staged_invoices: int
+    summary_rows: int
+    detail_rows: int
+    min_key: int | None
+    max_key: int | None
+
+
 def run_daily_load(spark: SparkSession, inputs: Inputs, store: Store,
                    settings: RunSettings = RunSettings(),
                    stop_before_control: bool = False,
@@ -97,67 +227,23 @@ def run_daily_load(spark: SparkSession, inputs: Inputs, store: Store,
     ``summary_contract`` stores the summary under another contract, such as
     the one in force before file lineage was added.
     """
-    run_ts = as_utc(settings.run_ts)
-    seed_control_log(store, inputs.control_log)
-    if settings.mark_date is not None or settings.mark_ts is not None:
-        mark = Mark(settings.mark_date or DEFAULT_MARK.date,
-                    as_utc(settings.mark_ts or DEFAULT_MARK.ts))
-    else:
-        mark = read_mark(stored_control_log(store))
-    batch = mark.batch_id
-
-    st_acc, st_txn, st_cus, st_bar = concurrently(*[
-        (lambda kind=kind: store.replace(
-            staging.stage(inputs.feed(kind), kind, mark, run_ts), f"work_{kind}"))
-        for kind in ("accounts", "transactions", "customers", "barcodes")])
-
-    r_inv, r_txn = concurrently(
-        lambda: store.replace(routing.route_invoices(st_acc, inputs.master, run_ts),
-                              "router_invoices"),
-        lambda: store.replace(routing.route_transactions(st_txn), "router_transactions"))
-    pairs = store.replace(routing.statement_pairs(routing.valid_invoices(r_inv), st_cus, st_bar),
-                          "work_statement_pairs")
-    r_stm = store.replace(
-        routing.route_statements_from_pairs(pairs, routing.printable_transactions(r_txn),
-                                            settings.hot_key_support, settings.salt_buckets),
-        "router_statements")
-
-    summary, *_ = concurrently(
-        lambda: store.replace(statements.statement_summary(r_stm), "work_summary"),
-        lambda: store.write_batch(routing.unknown_accounts(r_inv), "unknown_accounts", batch),
-        lambda: store.write_batch(routing.small_balances(r_inv), "small_balances", batch),
-        lambda: store.write_batch(routing.rejected_transactions(r_txn),
-                                  "rejected_transactions", batch),
-        lambda: store.write_batch(routing.invoices_without_transactions(r_stm),
-                                  "invoices_without_transactions", batch))
-
-    def store_summary():
-        to_store = summary
-        if summary_contract is not None:
-            to_store = enforce(summary.select(*[f.name for f in summary_contract.fields]),
-                               SUMMARY, summary_contract)
-        store.upsert(to_store, SUMMARY, SUMMARY_KEY, "CYCLE_DATE")
-
-    def store_detail():
-        base = statements.key_base(store.max_value(DETAIL, "SERNO", exclude_batch=batch))
-        detail = statements.statement_detail(r_stm, base, settings.range_partitions)
-        store.write_batch(detail, DETAIL, batch)
-
-    def store_totals():
-        return store.replace(controls.control_totals(r_inv, r_txn, r_stm, summary, run_ts),
-                             "work_control_totals")
-
-    _, _, totals = concurrently(store_summary, store_detail, store_totals)
-    written = store.read(DETAIL).filter(F.col(BATCH) == batch)
-    kstats = written.agg(F.count(F.lit(1)), F.min("SERNO"), F.max("SERNO")).first()
+    run = LoadRun(spark, inputs, store, settings, summary_contract)
+    _ = run.mark
+    concurrently(*[(lambda kind=kind: run.staged(kind)) for kind in FEEDS])
+    concurrently(lambda: run.routed_invoices, lambda: run.routed_transactions)
+    _ = run.routed_statements
+    concurrently(lambda: run.summary, *[(lambda n=n: run.reject(n)) for n in REJECT_TABLES])
+    _, detail, totals = concurrently(run.store_summary, run.store_detail, lambda: run.totals)
+    kstats = detail.agg(F.count(F.lit(1)), F.min("SERNO"), F.max("SERNO")).first()
 
     # The control log moves the mark, so it is written only after every other output.
     if stop_before_control:
-        raise StoppedBeforeControl(f"stopped before the control write of batch {batch}")
-    store.upsert(totals, CONTROL_LOG, controls.CONTROL_KEY, "DT_TOTALASSUNETL")
+        raise StoppedBeforeControl(f"stopped before the control write of batch {run.batch}")
+    run.store_totals()
 
-    return LoadResult(mark=mark, run_ts=run_ts, batch_id=batch, control_rows=totals,
-                      staged_invoices=st_acc.count(), summary_rows=summary.count(),
+    return LoadResult(mark=run.mark, run_ts=run.run_ts, batch_id=run.batch, control_rows=totals,
+                      staged_invoices=run.staged("accounts").count(),
+                      summary_rows=run.summary.count(),
                       detail_rows=kstats[0], min_key=kstats[1], max_key=kstats[2])
 
 

@@ -2,17 +2,18 @@
 
 ``base_dir`` holds the four statement feeds, the account master and the
 control log as Parquet tables.  Jobs of one run (staging, routing, statements,
-control totals) use the default run instant and the mark of the control log;
-feed reports read all rows.  Jobs that store outputs (the daily load and its
-variants) write to a fresh folder under the session's shared checkpoint
-folder and return what they stored.
+control totals and the reports over them) use the default run instant and the
+mark of the control log, and perform the storage steps of the load into a
+fresh store under the session's shared checkpoint folder: work tables are
+replaced, reject and detail batches written, summary and control rows
+upserted.  They return what they stored.  Feed reports read all rows and
+store nothing (except the quarantine of unnamed rows).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,81 +22,45 @@ from cyclebook import config as C
 from cyclebook.config import RunSettings, as_utc
 from cyclebook.operators import (controls, incremental, invariants, reports, routing, sketches,
                                  staging, statements)
-from cyclebook.operators.incremental import DEFAULT_MARK, Mark, read_mark
+from cyclebook.operators.incremental import read_mark
 from cyclebook.plans import daily_load
+from cyclebook.plans.daily_load import LoadRun
 from cyclebook.sinks.store import Store
 from cyclebook.session import new_store_dir, prepare
 from cyclebook.sources.contracts import SUMMARY_WITHOUT_LINEAGE
 from cyclebook.sources.feeds import Inputs, load_inputs
 
 
-@dataclass
-class Run:
-    """The lazily built DataFrames of one run, without storing anything."""
-
-    inputs: Inputs
-    settings: RunSettings
-
-    @cached_property
-    def run_ts(self) -> dt.datetime:
-        return as_utc(self.settings.run_ts)
-
-    @cached_property
-    def mark(self) -> Mark:
-        s = self.settings
-        if s.mark_date is not None or s.mark_ts is not None:
-            return Mark(s.mark_date or DEFAULT_MARK.date, as_utc(s.mark_ts or DEFAULT_MARK.ts))
-        return read_mark(self.inputs.control_log)
-
-    def staged(self, kind: str) -> DataFrame:
-        return staging.stage(self.inputs.feed(kind), kind, self.mark, self.run_ts)
-
-    @cached_property
-    def routed_invoices(self) -> DataFrame:
-        return routing.route_invoices(self.staged("accounts"), self.inputs.master, self.run_ts)
-
-    @cached_property
-    def routed_transactions(self) -> DataFrame:
-        return routing.route_transactions(self.staged("transactions"))
-
-    @cached_property
-    def valid(self) -> DataFrame:
-        return routing.valid_invoices(self.routed_invoices)
-
-    @cached_property
-    def printable(self) -> DataFrame:
-        return routing.printable_transactions(self.routed_transactions)
-
-    @cached_property
-    def routed_statements(self) -> DataFrame:
-        return routing.route_statements(self.valid, self.printable, self.staged("customers"),
-                                        self.staged("barcodes"), self.settings.hot_key_support,
-                                        self.settings.salt_buckets)
-
-    @cached_property
-    def summary(self) -> DataFrame:
-        pairs = routing.statement_pairs(self.valid, self.staged("customers"), self.staged("barcodes"))
-        return statements.statement_summary_from_pairs(pairs, routing.transaction_keys(self.printable))
+def open_inputs(spark: SparkSession, base_dir: str, env: str = "prd") -> Inputs:
+    prepare(spark)
+    return load_inputs(spark, base_dir, env)
 
 
-def open_run(spark: SparkSession, base_dir: str, settings: RunSettings | None = None) -> Run:
+def open_run(spark: SparkSession, base_dir: str, settings: RunSettings | None = None,
+             label: str = "run") -> LoadRun:
+    """One run over ``base_dir`` whose steps store into a fresh store."""
     prepare(spark)
     settings = settings or RunSettings()
-    return Run(load_inputs(spark, base_dir, settings.env), settings)
+    return LoadRun(spark, load_inputs(spark, base_dir, settings.env), _store(spark, label),
+                   settings)
+
+
+def _store(spark, label: str) -> Store:
+    return Store(spark, new_store_dir(spark, label))
 
 
 # -- incremental loading ---------------------------------------------------------
 def high_water_mark(spark, base_dir):
-    return incremental.high_water_mark(open_run(spark, base_dir).inputs.control_log)
+    return incremental.high_water_mark(open_inputs(spark, base_dir).control_log)
 
 
 def next_load_date(spark, base_dir):
-    return incremental.next_load_date(open_run(spark, base_dir).inputs.control_log)
+    return incremental.next_load_date(open_inputs(spark, base_dir).control_log)
 
 
 def self_delta_filter(spark, base_dir):
-    run = open_run(spark, base_dir)
-    return incremental.self_delta_filter(run.inputs.accounts, run.inputs.control_log)
+    inputs = open_inputs(spark, base_dir)
+    return incremental.self_delta_filter(inputs.accounts, inputs.control_log)
 
 
 def audit_columns(spark, base_dir):
@@ -138,15 +103,16 @@ def printable_transactions(spark, base_dir):
 
 
 def unknown_accounts(spark, base_dir):
-    return routing.unknown_accounts(open_run(spark, base_dir).routed_invoices)
+    """This batch of the unknown-account reject table, as stored."""
+    return open_run(spark, base_dir).reject("unknown_accounts")
 
 
 def small_balances(spark, base_dir):
-    return routing.small_balances(open_run(spark, base_dir).routed_invoices)
+    return open_run(spark, base_dir).reject("small_balances")
 
 
 def rejected_transactions(spark, base_dir):
-    return routing.rejected_transactions(open_run(spark, base_dir).routed_transactions)
+    return open_run(spark, base_dir).reject("rejected_transactions")
 
 
 def route_statements(spark, base_dir):
@@ -154,21 +120,22 @@ def route_statements(spark, base_dir):
 
 
 def invoices_without_transactions(spark, base_dir):
-    return routing.invoices_without_transactions(open_run(spark, base_dir).routed_statements)
+    return open_run(spark, base_dir).reject("invoices_without_transactions")
 
 
 def current_account_serials(spark, base_dir):
-    return reports.current_account_serials(open_run(spark, base_dir).inputs.master)
+    return reports.current_account_serials(open_inputs(spark, base_dir).master)
 
 
 # -- statements ----------------------------------------------------------------------
 def statement_summary(spark, base_dir):
-    return open_run(spark, base_dir).summary
+    """This run's summary rows, upserted into a fresh summary store."""
+    return open_run(spark, base_dir).store_summary()
 
 
 def statement_detail(spark, base_dir):
-    """Detail rows of one run with keys above the base (no detail stored yet)."""
-    return statements.statement_detail(open_run(spark, base_dir).routed_statements)
+    """This run's detail rows, keyed above the base and stored as one batch."""
+    return open_run(spark, base_dir).store_detail()
 
 
 # -- control totals --------------------------------------------------------------------
@@ -198,21 +165,16 @@ def total_without_transactions(spark, base_dir):
 
 
 def control_totals(spark, base_dir):
-    run = open_run(spark, base_dir)
-    return controls.control_totals(run.routed_invoices, run.routed_transactions,
-                                   run.routed_statements, run.summary, run.run_ts)
+    """This run's control rows, upserted into a copy of the control log."""
+    return open_run(spark, base_dir).store_totals()
 
 
 # -- stored loads ------------------------------------------------------------------------
-def _store(spark, label: str) -> Store:
-    return Store(spark, new_store_dir(spark, label))
-
-
 def daily_statement_load(spark, base_dir, settings: RunSettings | None = None):
     """One full daily load into fresh stores; returns the control rows it wrote."""
-    run = open_run(spark, base_dir, settings)
-    store = _store(spark, "daily")
-    result = daily_load.run_daily_load(spark, run.inputs, store, run.settings)
+    settings = settings or RunSettings()
+    inputs = open_inputs(spark, base_dir, settings.env)
+    result = daily_load.run_daily_load(spark, inputs, _store(spark, "daily"), settings)
     return result.control_rows
 
 
@@ -230,11 +192,11 @@ CATCHUP_RUNS = (dt.datetime(2025, 10, 1, tzinfo=C.UTC), dt.datetime(2025, 11, 1,
 
 def incremental_catchup(spark, base_dir, run_instants=CATCHUP_RUNS):
     """Consecutive daily loads on shared stores, one row per load."""
-    run = open_run(spark, base_dir)
+    inputs = open_inputs(spark, base_dir)
     store = _store(spark, "catchup")
     rows = []
     for i, ts in enumerate(run_instants, start=1):
-        res = daily_load.run_daily_load(spark, run.inputs, store, RunSettings(run_ts=ts))
+        res = daily_load.run_daily_load(spark, inputs, store, RunSettings(run_ts=ts))
         rows.append((i, res.mark.date, res.mark.ts, res.staged_invoices, res.summary_rows,
                      res.detail_rows, res.min_key, res.max_key))
     return spark.createDataFrame(
@@ -244,11 +206,11 @@ def incremental_catchup(spark, base_dir, run_instants=CATCHUP_RUNS):
 
 def sink_add_columns(spark, base_dir, run_instants=CATCHUP_RUNS[:2]):
     """Summary stored under the contract without file lineage, then upserted with it."""
-    run = open_run(spark, base_dir)
+    inputs = open_inputs(spark, base_dir)
     store = _store(spark, "widen")
-    daily_load.run_daily_load(spark, run.inputs, store, RunSettings(run_ts=run_instants[0]),
+    daily_load.run_daily_load(spark, inputs, store, RunSettings(run_ts=run_instants[0]),
                               summary_contract=SUMMARY_WITHOUT_LINEAGE)
-    daily_load.run_daily_load(spark, run.inputs, store, RunSettings(run_ts=run_instants[1]))
+    daily_load.run_daily_load(spark, inputs, store, RunSettings(run_ts=run_instants[1]))
     return daily_load.stored_output(store, daily_load.SUMMARY)
 
 
@@ -270,15 +232,15 @@ def _keys_ok(store: Store) -> bool:
 
 def statement_load_replay(spark, base_dir, run_ts: dt.datetime = C.DEFAULT_RUN_TS):
     """A load stopped before its control write, run again, then replayed."""
-    run = open_run(spark, base_dir)
+    inputs = open_inputs(spark, base_dir)
     store = _store(spark, "replay")
     settings = RunSettings(run_ts=run_ts)
     try:
-        daily_load.run_daily_load(spark, run.inputs, store, settings, stop_before_control=True)
+        daily_load.run_daily_load(spark, inputs, store, settings, stop_before_control=True)
     except daily_load.StoppedBeforeControl:
         pass
-    daily_load.run_daily_load(spark, run.inputs, store, settings)
-    daily_load.run_daily_load(spark, run.inputs, store, settings)
+    daily_load.run_daily_load(spark, inputs, store, settings)
+    daily_load.run_daily_load(spark, inputs, store, settings)
     ok = _keys_ok(store)
     counts = [(t, store.read(t).count() if store.exists(t) else 0, ok) for t in STORED_TABLES]
     return spark.createDataFrame(counts, "TABLE_NAME string, ROW_COUNT bigint, DETAIL_KEYS_OK boolean")
@@ -286,9 +248,8 @@ def statement_load_replay(spark, base_dir, run_ts: dt.datetime = C.DEFAULT_RUN_T
 
 def load_invariants(spark, base_dir):
     """Checks one finished daily load must pass."""
-    run = open_run(spark, base_dir)
     store = _store(spark, "invariants")
-    daily_load.run_daily_load(spark, run.inputs, store, run.settings)
+    daily_load.run_daily_load(spark, open_inputs(spark, base_dir), store, RunSettings())
     return invariants.load_checks(spark, store)
 
 
@@ -318,96 +279,95 @@ def billing_window_violations(spark, base_dir):
 
 # -- feed reports ----------------------------------------------------------------------------
 def late_files(spark, base_dir):
-    run = open_run(spark, base_dir)
-    return reports.late_files(run.inputs, run.mark)
+    inputs = open_inputs(spark, base_dir)
+    return reports.late_files(inputs, read_mark(inputs.control_log))
 
 
-def feed_freshness(spark, base_dir):
-    run = open_run(spark, base_dir)
-    return reports.feed_freshness(run.inputs, run.mark, run.run_ts)
+def feed_freshness(spark, base_dir, run_ts: dt.datetime = C.DEFAULT_RUN_TS):
+    inputs = open_inputs(spark, base_dir)
+    return reports.feed_freshness(inputs, read_mark(inputs.control_log), as_utc(run_ts))
 
 
 def unnamed_source_rows(spark, base_dir):
     """Report of rows without a statement file name; the rows are stored apart for review."""
-    run = open_run(spark, base_dir)
+    inputs = open_inputs(spark, base_dir)
     store = _store(spark, "quarantine")
     for feed in reports.FEEDS:
-        store.replace(reports.unnamed_rows_of(run.inputs.feed(feed)), f"quarantine_{feed}")
-    return reports.unnamed_source_rows(run.inputs)[1]
+        store.replace(reports.unnamed_rows_of(inputs.feed(feed)), f"quarantine_{feed}")
+    return reports.unnamed_source_rows(inputs)[1]
 
 
 def file_inventory(spark, base_dir):
-    return reports.file_inventory(open_run(spark, base_dir).inputs)
+    return reports.file_inventory(open_inputs(spark, base_dir))
 
 
 def file_identity(spark, base_dir):
-    return reports.file_identity(open_run(spark, base_dir).inputs)
+    return reports.file_identity(open_inputs(spark, base_dir))
 
 
 def unlogged_cutoffs(spark, base_dir):
-    run = open_run(spark, base_dir)
-    return reports.unlogged_cutoffs(run.inputs.accounts, run.inputs.control_log)
+    inputs = open_inputs(spark, base_dir)
+    return reports.unlogged_cutoffs(inputs.accounts, inputs.control_log)
 
 
 RAW_TABLES = ("statement_accounts", "statement_transactions", "statement_customers",
               "statement_barcodes", "account_master", "control_log")
 
 
-def _raw(run: Run) -> dict[str, DataFrame]:
-    i = run.inputs
+def _raw(i: Inputs) -> dict[str, DataFrame]:
     return dict(zip(RAW_TABLES, (i.accounts, i.transactions, i.customers, i.barcodes,
                                  i.master, i.control_log)))
 
 
 def feed_quality_profile(spark, base_dir):
-    raw = _raw(open_run(spark, base_dir))
+    raw = _raw(open_inputs(spark, base_dir))
     return reduce(DataFrame.unionByName, [reports.column_profile(df, t) for t, df in raw.items()])
 
 
 def feed_duplicates(spark, base_dir):
-    raw = _raw(open_run(spark, base_dir))
+    raw = _raw(open_inputs(spark, base_dir))
     return reduce(DataFrame.unionByName, [reports.duplicate_summary(raw[t], t)
                                           for t in RAW_TABLES[:5]])
 
 
 def resent_invoices(spark, base_dir):
-    return reports.resent_invoices(open_run(spark, base_dir).inputs.accounts)
+    return reports.resent_invoices(open_inputs(spark, base_dir).accounts)
 
 
 def latest_invoices(spark, base_dir):
-    return reports.latest_invoices(open_run(spark, base_dir).inputs.accounts)
+    return reports.latest_invoices(open_inputs(spark, base_dir).accounts)
 
 
 def conflicting_customers(spark, base_dir):
-    return reports.conflicting_customers(open_run(spark, base_dir).inputs.customers)
+    return reports.conflicting_customers(open_inputs(spark, base_dir).customers)
 
 
 def conflicting_barcodes(spark, base_dir):
-    return reports.conflicting_barcodes(open_run(spark, base_dir).inputs.barcodes)
+    return reports.conflicting_barcodes(open_inputs(spark, base_dir).barcodes)
 
 
 def master_conflicts(spark, base_dir):
-    return reports.master_conflicts(open_run(spark, base_dir).inputs.master)
+    return reports.master_conflicts(open_inputs(spark, base_dir).master)
 
 
 def hot_accounts(spark, base_dir):
-    return reports.hot_accounts(open_run(spark, base_dir).inputs.transactions)
+    return reports.hot_accounts(open_inputs(spark, base_dir).transactions)
 
 
 def near_miss_descriptions(spark, base_dir):
-    return reports.near_miss_descriptions(open_run(spark, base_dir).inputs.transactions)
+    return reports.near_miss_descriptions(open_inputs(spark, base_dir).transactions)
 
 
 def legacy_date_text(spark, base_dir):
-    return reports.legacy_date_text(open_run(spark, base_dir).inputs.accounts)
+    return reports.legacy_date_text(open_inputs(spark, base_dir).accounts)
 
 
 def safe_cast_accounts(spark, base_dir):
-    return reports.safe_cast_accounts(open_run(spark, base_dir).inputs.accounts)
+    return reports.safe_cast_accounts(open_inputs(spark, base_dir).accounts)
 
 
 def pii_mask(spark, base_dir):
-    return reports.pii_mask(open_run(spark, base_dir).inputs.customers)
+    return reports.pii_mask(open_inputs(spark, base_dir).customers)
 
 
 def source_scan(spark, base_dir, env: str = "prd"):
@@ -422,12 +382,12 @@ def source_scan(spark, base_dir, env: str = "prd"):
 
 # -- approximations --------------------------------------------------------------------------
 def approx_distinct_accounts(spark, base_dir):
-    return sketches.approx_distinct_accounts(open_run(spark, base_dir).inputs.transactions)
+    return sketches.approx_distinct_accounts(open_inputs(spark, base_dir).transactions)
 
 
 def approx_balance_quantiles(spark, base_dir):
-    return sketches.approx_balance_quantiles(open_run(spark, base_dir).inputs.accounts)
+    return sketches.approx_balance_quantiles(open_inputs(spark, base_dir).accounts)
 
 
 def approx_heavy_accounts(spark, base_dir):
-    return sketches.approx_heavy_accounts(open_run(spark, base_dir).inputs.transactions)
+    return sketches.approx_heavy_accounts(open_inputs(spark, base_dir).transactions)
