@@ -2,6 +2,7 @@
 
 import pytest
 
+from cyclebook.operators import controls, reports, routing, staging, statements
 from cyclebook.plans import queries as q
 
 
@@ -9,33 +10,66 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_staging_filters_reach_the_scan(spark, small):
+@pytest.fixture(scope="module")
+def run(spark, small):
+    return q.open_run(spark, small)
+
+
+def test_staging_filters_reach_the_scan(spark, run):
     spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
-    p = plan(q.stage_transactions(spark, small))
+    p = plan(staging.stage(run.inputs.transactions, "transactions", run.mark, run.run_ts))
     assert "PushedFilters" in p
     assert "GreaterThanOrEqual(ingestion_ref_date" in p
     assert "GreaterThan(ingestion_timestamp" in p
+    assert "LessThanOrEqual(ingestion_timestamp" in p
 
 
-def test_staging_reads_only_needed_columns(spark, small):
+def test_reports_read_only_needed_columns(spark, small):
     p = plan(q.file_identity(spark, small))
     assert "desc_transacao" not in p
 
 
-@pytest.mark.parametrize("name", ["route_statements", "statement_summary", "control_totals",
-                                  "route_counts", "feed_quality_profile", "latest_invoices",
-                                  "hot_accounts", "approx_heavy_accounts"])
-def test_no_cartesian_product_or_row_udf(spark, small, name):
-    p = plan(getattr(q, name)(spark, small))
-    assert "CartesianProduct" not in p
-    assert "BatchEvalPython" not in p
+def _transformations(run, spark, small):
+    return {
+        "route_invoices": routing.route_invoices(run.staged("accounts"), run.inputs.master,
+                                                 run.run_ts),
+        "route_statements": routing.route_statements_from_pairs(run.pairs, run.printable),
+        "statement_summary": statements.statement_summary(run.routed_statements),
+        "control_totals": controls.control_totals(run.routed_invoices, run.routed_transactions,
+                                                  run.routed_statements, run.summary, run.run_ts),
+        "route_counts": reports.route_counts(run.routed_invoices, run.routed_transactions,
+                                             run.routed_statements),
+        "feed_quality_profile": q.feed_quality_profile(spark, small),
+        "latest_invoices": q.latest_invoices(spark, small),
+        "hot_accounts": q.hot_accounts(spark, small),
+        "approx_heavy_accounts": q.approx_heavy_accounts(spark, small),
+        "self_delta_filter": q.self_delta_filter(spark, small),
+    }
+
 
+def test_no_cartesian_product_or_row_udf(spark, small, run):
+    for name, df in _transformations(run, spark, small).items():
+        p = plan(df)
+        assert "CartesianProduct" not in p, name
+        assert "BroadcastNestedLoopJoin" not in p, name
+        assert "BatchEvalPython" not in p, name
 
-def test_statement_join_is_salted_for_heavy_accounts(spark, small):
-    p = plan(q.route_statements(spark, small))
+
+def test_statement_join_is_salted_for_heavy_accounts(run):
+    p = plan(routing.route_statements_from_pairs(run.pairs, run.printable))
     assert "_salt" in p
 
 
-def test_detail_keys_need_no_global_window(spark, small):
-    p = plan(q.statement_detail(spark, small))
+def test_invoices_shuffle_once_for_dedup_and_lookup(spark, run):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(routing.route_invoices(run.staged("accounts"), run.inputs.master, run.run_ts))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    invoice_side = [line for line in p.splitlines() if "Exchange hashpartitioning(CONTA_CONTA" in line]
+    assert len(invoice_side) == 1
+
+
+def test_detail_keys_need_no_global_window(run):
+    p = plan(statements.statement_detail(run.routed_statements))
     assert "row_number" not in p
