@@ -23,7 +23,6 @@ import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +79,11 @@ def stored_control_log(store: Store) -> DataFrame | None:
 
 
 class LoadRun:
-    """The steps of one load into ``store``; each stores its result on first use."""
+    """The steps of one load into ``store``; each stores its result on first use.
+
+    Steps are memoised under a per-step lock, so concurrent callers share one
+    computation, and a step starts its independent prerequisites side by side.
+    """
 
     def __init__(self, spark: SparkSession, inputs: Inputs, store: Store,
                  settings: RunSettings | None = None,
@@ -89,20 +92,28 @@ class LoadRun:
         self.settings = settings or RunSettings()
         self.summary_contract = summary_contract
         self.run_ts = as_utc(self.settings.run_ts)
+        self._done: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = {}
         self._guard = threading.Lock()
 
-    def _once(self, name: str):
+    def _step(self, name: str, compute):
         with self._guard:
-            return self._locks.setdefault(name, threading.Lock())
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            if name not in self._done:
+                self._done[name] = compute()
+            return self._done[name]
 
-    @cached_property
+    @property
     def mark(self) -> Mark:
-        s = self.settings
-        if s.mark_date is not None or s.mark_ts is not None:
-            return Mark(s.mark_date or DEFAULT_MARK.date, as_utc(s.mark_ts or DEFAULT_MARK.ts))
-        seed_control_log(self.store, self.inputs.control_log)
-        return read_mark(stored_control_log(self.store))
+        def compute():
+            s = self.settings
+            if s.mark_date is not None or s.mark_ts is not None:
+                return Mark(s.mark_date or DEFAULT_MARK.date,
+                            as_utc(s.mark_ts or DEFAULT_MARK.ts))
+            seed_control_log(self.store, self.inputs.control_log)
+            return read_mark(stored_control_log(self.store))
+        return self._step("mark", compute)
 
     @property
     def batch(self) -> str:
@@ -111,51 +122,54 @@ class LoadRun:
     # -- work tables ------------------------------------------------------------
     def staged(self, kind: str) -> DataFrame:
         """This run's rows of one feed, stored as the feed's work table."""
-        with self._once(f"staged_{kind}"):
-            name = f"work_{kind}"
-            if not hasattr(self, f"_{name}"):
-                staged = staging.stage(self.inputs.feed(kind), kind, self.mark, self.run_ts)
-                setattr(self, f"_{name}", self.store.replace(staged, name))
-            return getattr(self, f"_{name}")
-
-    @cached_property
+        return self._step(f"work_{kind}", lambda: self.store.replace(
+            staging.stage(self.inputs.feed(kind), kind, self.mark, self.run_ts), f"work_{kind}"))
+
+    @property
     def routed_invoices(self) -> DataFrame:
-        return self.store.replace(
+        return self._step("router_invoices", lambda: self.store.replace(
             routing.route_invoices(self.staged("accounts"), self.inputs.master, self.run_ts),
-            "router_invoices")
+            "router_invoices"))
 
-    @cached_property
+    @property
     def routed_transactions(self) -> DataFrame:
-        return self.store.replace(routing.route_transactions(self.staged("transactions")),
-                                  "router_transactions")
+        return self._step("router_transactions", lambda: self.store.replace(
+            routing.route_transactions(self.staged("transactions")), "router_transactions"))
 
-    @cached_property
+    @property
     def valid(self) -> DataFrame:
         return routing.valid_invoices(self.routed_invoices)
 
-    @cached_property
+    @property
     def printable(self) -> DataFrame:
         return routing.printable_transactions(self.routed_transactions)
 
-    @cached_property
+    @property
     def pairs(self) -> DataFrame:
-        return self.store.replace(
-            routing.statement_pairs(self.valid, self.staged("customers"), self.staged("barcodes")),
-            "work_statement_pairs")
+        def compute():
+            _, cus, bar = concurrently(lambda: self.routed_invoices,
+                                       lambda: self.staged("customers"),
+                                       lambda: self.staged("barcodes"))
+            return self.store.replace(routing.statement_pairs(self.valid, cus, bar),
+                                      "work_statement_pairs")
+        return self._step("work_statement_pairs", compute)
 
-    @cached_property
+    @property
     def routed_statements(self) -> DataFrame:
-        return self.store.replace(
-            routing.route_statements_from_pairs(self.pairs, self.printable,
-                                                self.settings.hot_key_support,
-                                                self.settings.salt_buckets),
-            "router_statements")
+        def compute():
+            pairs, _ = concurrently(lambda: self.pairs, lambda: self.routed_transactions)
+            return self.store.replace(
+                routing.route_statements_from_pairs(pairs, self.printable,
+                                                    self.settings.hot_key_support,
+                                                    self.settings.salt_buckets),
+                "router_statements")
+        return self._step("router_statements", compute)
 
-    @cached_property
+    @property
     def summary(self) -> DataFrame:
         """This run's summary rows, stored as a work table."""
-        return self.store.replace(statements.statement_summary(self.routed_statements),
-                                  "work_summary")
+        return self._step("work_summary", lambda: self.store.replace(
+            statements.statement_summary(self.routed_statements), "work_summary"))
 
     # -- outputs ----------------------------------------------------------------
     def reject(self, name: str) -> DataFrame:
@@ -190,12 +204,12 @@ class LoadRun:
         self.store.write_batch(detail, DETAIL, self.batch)
         return self.batch_rows(DETAIL)
 
-    @cached_property
+    @property
     def totals(self) -> DataFrame:
-        return self.store.replace(
+        return self._step("work_control_totals", lambda: self.store.replace(
             controls.control_totals(self.routed_invoices, self.routed_transactions,
                                     self.routed_statements, self.summary, self.run_ts),
-            "work_control_totals")
+            "work_control_totals"))
 
     def store_totals(self) -> DataFrame:
         """Upsert this run's control rows into the control log; this moves the mark."""
@@ -230,7 +244,6 @@ def run_daily_load(spark: SparkSession, inputs: Inputs, store: Store,
     run = LoadRun(spark, inputs, store, settings, summary_contract)
     _ = run.mark
     concurrently(*[(lambda kind=kind: run.staged(kind)) for kind in FEEDS])
-    concurrently(lambda: run.routed_invoices, lambda: run.routed_transactions)
     _ = run.routed_statements
     concurrently(lambda: run.summary, *[(lambda n=n: run.reject(n)) for n in REJECT_TABLES])
     _, detail, totals = concurrently(run.store_summary, run.store_detail, lambda: run.totals)
