@@ -111,8 +111,10 @@ class LoadRun:
             if s.mark_date is not None or s.mark_ts is not None:
                 return Mark(s.mark_date or DEFAULT_MARK.date,
                             as_utc(s.mark_ts or DEFAULT_MARK.ts))
-            seed_control_log(self.store, self.inputs.control_log)
-            return read_mark(stored_control_log(self.store))
+            # The store's log once it has one; until then the log the run starts from.
+            if self.store.exists(CONTROL_LOG):
+                return read_mark(stored_control_log(self.store))
+            return read_mark(self.inputs.control_log)
         return self._step("mark", compute)
 
     @property
