@@ -129,13 +129,29 @@ def unlogged_cutoffs(accounts: DataFrame, log: DataFrame) -> DataFrame:
 
 # -- repeats and conflicts -----------------------------------------------------
 def duplicate_summary(df: DataFrame, table: str) -> DataFrame:
-    """Rows, groups of identical rows and rows beyond the first of each group."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows, groups of identical rows and rows beyond the first of each group.
+
+    Exact, in two phases so that whole rows are shuffled only when they may
+    repeat: every row is first reduced to a 128-bit hash (two independent
+    64-bit hashes) and counted per hash; a hash seen once is a row without
+    copies.  Only rows whose hash repeats are then grouped on all their
+    columns, which also separates any hash collisions.
+    """
+    cols = df.columns
+    hashed = df.withColumns({"_h1": F.xxhash64(*cols),
+                             "_h2": F.hash(*cols).cast("long") * F.lit(4294967296)
+                             + F.hash(F.lit("salt"), *cols).cast("long")})
+    per_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = per_hash.filter(F.col("_n") > 1).select("_h1", "_h2")
+    suspects = hashed.join(repeated, ["_h1", "_h2"], "left_semi")
+    groups = suspects.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    total = per_hash.agg(F.sum("_n")).scalar()
     return groups.agg(
-        F.sum("_n").cast("bigint").alias("ROWS"),
         F.count(F.when(F.col("_n") > 1, 1)).alias("DUPLICATE_GROUPS"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("EXTRA_ROWS"),
-    ).select(F.lit(table).alias("TABLE_NAME"), "ROWS", "DUPLICATE_GROUPS", "EXTRA_ROWS")
+    ).select(F.lit(table).alias("TABLE_NAME"),
+             F.coalesce(total, F.lit(0)).cast("bigint").alias("ROWS"),
+             "DUPLICATE_GROUPS", "EXTRA_ROWS")
 
 
 AMOUNT_COLUMNS = ["vl_pagamento_min", "saldo_fechado", "sldo_crediario_pendente", "sldo_abertura",

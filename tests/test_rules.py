@@ -178,3 +178,19 @@ def test_schema_check_fails_the_load_but_not_the_report(spark, tmp_path, small):
     assert report == {"accounts": True, "transactions": False, "customers": True, "barcodes": True}
     with _pytest.raises(SchemaMismatch):
         load_inputs(spark, base).transactions
+
+
+def test_duplicate_summary_is_exact_with_colliding_hashes(spark):
+    from collections import Counter
+
+    from cyclebook.operators.reports import duplicate_summary
+
+    # (NULL, "a") and ("a", NULL) hash alike, since row hashes skip NULL fields.
+    rows = [(None, "a"), ("a", None), ("a", None), ("b", "c"), ("b", "c"), ("b", "c"),
+            (None, None), ("x", "y")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    got = duplicate_summary(df, "t").first()
+    counts = Counter(rows)
+    assert got["ROWS"] == len(rows)
+    assert got["DUPLICATE_GROUPS"] == sum(1 for n in counts.values() if n > 1)
+    assert got["EXTRA_ROWS"] == sum(n - 1 for n in counts.values())
