@@ -404,13 +404,21 @@ def folded_notice_udf():
     return F.pandas_udf(label, "string")
 
 
+# Descriptions whose first non-blank characters are plain ASCII that cannot
+# begin either folded phrase ("ca..." or "is...") are settled in the JVM; only
+# the rest go through the folding UDF.  Folding leaves ASCII letters and digits
+# as they are (apart from case), so the test is exact.
+CANNOT_BE_NOTICE = r"^\s*([A-BD-HJ-Za-bd-hj-z0-9]|[Cc][A-Za-z0-9&&[^Aa]]|[Ii][A-Za-z0-9&&[^Ss]])"
+
+
 def near_miss_descriptions(transactions: DataFrame) -> DataFrame:
     """Notices that match a routing phrase only after folding, per phrase."""
     desc = F.col("desc_transacao")
     exact = {"replacement": desc.startswith(C.CARD_REPLACED_PHRASE),
              "waiver": desc.startswith(C.FEE_WAIVER_PHRASE)}
-    tagged = transactions.select(folded_notice_udf()(desc).alias("PHRASE"), desc,
-                                 "vlr_transacao_original")
+    candidates = transactions.filter(desc.isNotNull() & ~desc.rlike(CANNOT_BE_NOTICE))
+    tagged = candidates.select(folded_notice_udf()(desc).alias("PHRASE"), desc,
+                               "vlr_transacao_original")
     misses = tagged.filter(
         ((F.col("PHRASE") == "replacement") & ~F.coalesce(exact["replacement"], F.lit(False)))
         | ((F.col("PHRASE") == "waiver") & ~F.coalesce(exact["waiver"], F.lit(False))))
