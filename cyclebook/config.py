@@ -99,13 +99,13 @@ class RunSettings:
     env: str = "prd"
     range_partitions: int | None = None
     hot_key_support: float = 0.01
-    salt_buckets: int = 16
+    rows_per_salt: int = 2_000_000
     extra: dict = field(default_factory=dict)
 
     def with_run_ts(self, run_ts: dt.datetime) -> "RunSettings":
         return RunSettings(run_ts, self.mark_date, self.mark_ts, self.env,
                            self.range_partitions, self.hot_key_support,
-                           self.salt_buckets, dict(self.extra))
+                           self.rows_per_salt, dict(self.extra))
 
 
 def as_utc(ts: dt.datetime) -> dt.datetime:

@@ -3,37 +3,57 @@
 One corporate account can hold a large share of all transactions, so a plain
 hash join on the account sends that share to a single task.  ``salted_join``
 finds the heavy keys with Spark's one-pass frequent-items sketch (at most
-1/support candidates, so the list has a proven size bound), spreads each heavy
-key's rows on the large side over ``buckets`` salt values and copies the
-matching small-side rows once per salt value.  Other keys keep salt 0 and are
-not copied.  Results do not depend on which salt a row draws.
+1/support candidates, so the list has a proven size bound), counts those
+candidates exactly, and gives each heavy key as many salt values as its row
+count needs (one per ``rows_per_salt`` rows).  Rows of a heavy key on the
+large side draw one of its salt values; the matching small-side rows are
+copied once per salt value.  Other keys keep salt 0 and are not copied.
+Results do not depend on which salt a row draws.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HOT = "_hot_key"
+SALTS = "_salts"
 SALT = "_salt"
 
+# Rows of one heavy key handled by one task of the join.
+ROWS_PER_SALT = 2_000_000
+
 
-def hot_keys(df: DataFrame, keys: list[str], support: float) -> DataFrame:
-    """Keys that may hold at least ``support`` of the rows, as a small local DataFrame.
+def hot_keys(df: DataFrame, keys: list[str], support: float,
+             rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Keys that may hold at least ``support`` of the rows, with their salt counts.
 
     freqItems may return false positives but never misses a key above the
-    support; its single result row holds at most about 1/support keys, so it
-    is brought to the driver once and reused by both sides of the join.
+    support; its single result row holds at most about 1/support keys.  They
+    are counted exactly in one aggregate over the key columns, and the small
+    result (one row per candidate) becomes a local DataFrame reused by both
+    sides of the join.
     """
+    spark = df.sparkSession
     sketch = df.select(F.struct(*keys).alias("_k")).freqItems(["_k"], support).first()
-    found = {tuple(item) for item in sketch[0]}
-    schema = T.StructType([df.schema[k] for k in keys] + [T.StructField(HOT, T.BooleanType())])
-    return df.sparkSession.createDataFrame([(*k, True) for k in sorted(found, key=str)], schema)
+    found = sorted({tuple(item) for item in sketch[0]}, key=str)
+    key_schema = [T.StructField(k, df.schema[k].dataType) for k in keys]
+    schema = T.StructType(key_schema + [T.StructField(SALTS, T.IntegerType())])
+    if not found:
+        return spark.createDataFrame([], schema)
+    candidates = F.broadcast(spark.createDataFrame(found, T.StructType(key_schema)))
+    counted = (df.select(*keys).join(candidates, keys, "left_semi")
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect())
+    rows = [(*[r[k] for k in keys], max(1, math.ceil(r["_n"] / rows_per_salt)))
+            for r in counted]
+    return spark.createDataFrame(rows, schema)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                support: float = 0.01, buckets: int = 16, seed: int = 7) -> DataFrame:
+                support: float = 0.01, rows_per_salt: int = ROWS_PER_SALT,
+                seed: int = 7) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys`` with heavy keys split over salts.
 
     ``how`` is inner or left (big side preserved).  NULL keys never match, as in
@@ -41,13 +61,10 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, keys, support))
-    big_t = big.join(hot, keys, "left")
-    big_s = big_t.withColumn(
-        SALT, F.when(F.col(HOT), F.floor(F.rand(seed) * buckets).cast("int"))
-                .otherwise(F.lit(0))).drop(HOT)
-    small_t = small.join(hot, keys, "left")
-    small_s = small_t.withColumn(
-        SALT, F.explode(F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                        .otherwise(F.array(F.lit(0))))).drop(HOT)
+    hot = F.broadcast(hot_keys(big, keys, support, rows_per_salt))
+    salts = F.coalesce(F.col(SALTS), F.lit(1))
+    big_s = (big.join(hot, keys, "left")
+             .withColumn(SALT, F.floor(F.rand(seed) * salts).cast("int")).drop(SALTS))
+    small_s = (small.join(hot, keys, "left")
+               .withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(SALTS))
     return big_s.join(small_s, keys + [SALT], how).drop(SALT)

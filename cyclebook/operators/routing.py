@@ -17,7 +17,7 @@ from cyclebook import config as C
 from cyclebook.functions.amounts import as_amount, signed_amount
 from cyclebook.functions.dates import billing_start, compact_date, load_time
 from cyclebook.functions.text import strip_padding
-from cyclebook.operators.joins import salted_join
+from cyclebook.operators.joins import ROWS_PER_SALT, salted_join
 from cyclebook.sources.contracts import CONTRACTS, enforce
 
 LINEAGE = ["DATA_CORTE", "NOME_ARQUIVO", "PRODUTO", "EMPRESA"]
@@ -194,7 +194,8 @@ def transaction_keys(printable: DataFrame) -> DataFrame:
 
 
 def route_statements(valid: DataFrame, printable: DataFrame, customers: DataFrame,
-                     barcodes: DataFrame, support: float = 0.01, buckets: int = 16) -> DataFrame:
+                     barcodes: DataFrame, support: float = 0.01,
+                     rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """One row per statement pair and matching printable transaction, or one
     row with NULL transaction columns when none matches.
 
@@ -203,14 +204,14 @@ def route_statements(valid: DataFrame, printable: DataFrame, customers: DataFram
     of a skewed key lands in a single task.
     """
     return route_statements_from_pairs(statement_pairs(valid, customers, barcodes), printable,
-                                       support, buckets)
+                                       support, rows_per_salt)
 
 
 def route_statements_from_pairs(pairs: DataFrame, printable: DataFrame, support: float = 0.01,
-                                buckets: int = 16) -> DataFrame:
+                                rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """route_statements from already joined statement pairs (see ``statement_pairs``)."""
     txn = _transaction_side(printable)
-    matched = salted_join(txn, pairs, ["_acct", "_cut"], "inner", support, buckets)
+    matched = salted_join(txn, pairs, ["_acct", "_cut"], "inner", support, rows_per_salt)
     matched = matched.withColumn("ROUTE_GROUP", F.lit(C.ROUTE_STATEMENT))
     unmatched = pairs.join(transaction_keys(printable), ["_acct", "_cut"], "left_anti")
     for c, t in [("TRANSACAO_CONTA", "string"), ("TRANSACAO_CARTAO", "string"),

@@ -163,7 +163,7 @@ class LoadRun:
             return self.store.replace(
                 routing.route_statements_from_pairs(pairs, self.printable,
                                                     self.settings.hot_key_support,
-                                                    self.settings.salt_buckets),
+                                                    self.settings.rows_per_salt),
                 "router_statements")
         return self._step("router_statements", compute)
 
@@ -222,6 +222,9 @@ class LoadRun:
 
 @dataclass
 class LoadResult:
+    """What one load wrote.  ``control_rows`` reads the run's control work table,
+    which the next run into the same store replaces: collect it before then."""
+
     mark: Mark
     run_ts: dt.datetime
     batch_id: str
