@@ -208,10 +208,14 @@ class LoadRun:
 
     @property
     def totals(self) -> DataFrame:
-        return self._step("work_control_totals", lambda: self.store.replace(
-            controls.control_totals(self.routed_invoices, self.routed_transactions,
-                                    self.routed_statements, self.summary, self.run_ts),
-            "work_control_totals"))
+        def compute():
+            # The statement router starts the routers and staging side by side.
+            statements_routed = self.routed_statements
+            return self.store.replace(
+                controls.control_totals(self.routed_invoices, self.routed_transactions,
+                                        statements_routed, self.summary, self.run_ts),
+                "work_control_totals")
+        return self._step("work_control_totals", compute)
 
     def store_totals(self) -> DataFrame:
         """Upsert this run's control rows into the control log; this moves the mark."""
