@@ -102,11 +102,6 @@ class RunSettings:
     rows_per_salt: int = 2_000_000
     extra: dict = field(default_factory=dict)
 
-    def with_run_ts(self, run_ts: dt.datetime) -> "RunSettings":
-        return RunSettings(run_ts, self.mark_date, self.mark_ts, self.env,
-                           self.range_partitions, self.hot_key_support,
-                           self.rows_per_salt, dict(self.extra))
-
 
 def as_utc(ts: dt.datetime) -> dt.datetime:
     """A timezone-aware UTC instant; naive values are taken as UTC."""

@@ -34,7 +34,7 @@ class Mark:
 DEFAULT_MARK = Mark(DEFAULT_MARK_DATE, DEFAULT_MARK_TS)
 
 
-def high_water_mark(log: DataFrame | None) -> DataFrame:
+def high_water_mark(log: DataFrame) -> DataFrame:
     """One row, MARK_DATE and MARK_TS, from a control log.
 
     Two independent maxima: the largest cut-off date, and the largest load
@@ -42,8 +42,6 @@ def high_water_mark(log: DataFrame | None) -> DataFrame:
     fall back to the defaults together.
     """
     spark_default = (F.lit(DEFAULT_MARK_DATE), instant(DEFAULT_MARK_TS))
-    if log is None:
-        raise ValueError("use default_mark_frame(spark) when there is no control log")
     agg = log.agg(F.max("dt_totalassunetl").alias("d"), F.max("dt_inicarga").alias("t"))
     has_ts = F.col("t").isNotNull()
     return agg.select(
@@ -54,11 +52,6 @@ def high_water_mark(log: DataFrame | None) -> DataFrame:
     )
 
 
-def default_mark_frame(spark) -> DataFrame:
-    return spark.range(1).select(F.lit(DEFAULT_MARK_DATE).alias("MARK_DATE"),
-                                 instant(DEFAULT_MARK_TS).alias("MARK_TS"))
-
-
 def read_mark(log: DataFrame | None) -> Mark:
     """The mark as Python values: one aggregate row reaches the driver."""
     if log is None:

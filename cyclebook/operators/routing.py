@@ -20,8 +20,6 @@ from cyclebook.functions.text import strip_padding
 from cyclebook.operators.joins import ROWS_PER_SALT, salted_join
 from cyclebook.sources.contracts import CONTRACTS, enforce
 
-LINEAGE = ["DATA_CORTE", "NOME_ARQUIVO", "PRODUTO", "EMPRESA"]
-
 # Invoice amounts: router column <- staged column, in contract order.
 INVOICE_AMOUNTS = [
     ("CONTA_TOTAL_CREDITS", "CREDITO_TOTAL"),

@@ -274,6 +274,3 @@ def stored_output(store: Store, name: str) -> DataFrame:
     df = store.read(name)
     return df.drop(BATCH) if BATCH in df.columns else df
 
-
-def empty_output(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], CONTRACTS[name])

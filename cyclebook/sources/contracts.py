@@ -178,12 +178,5 @@ def enforce(df: DataFrame, name: str, contract: T.StructType | None = None,
     return df.select(*cols, *extra)
 
 
-def tag_personal(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
-    """Attach the personal-data tag to the given columns, leaving others as they are."""
-    wanted = set(columns)
-    return df.select(*[F.col(c).alias(c, metadata=PERSONAL) if c in wanted else F.col(c)
-                       for c in df.columns])
-
-
 def is_personal(df: DataFrame, column: str) -> bool:
     return bool(df.schema[column].metadata.get("personal_data"))

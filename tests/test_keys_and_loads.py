@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclebook import config as C
-from cyclebook.config import RunSettings
 from cyclebook.operators.keys import global_rank
 from cyclebook.plans import daily_load, queries as q
 from cyclebook.session import new_store_dir
@@ -100,3 +99,18 @@ def test_store_upsert_matches_null_keys(spark, tmp_path):
     got = sorted((tuple(r) for r in store.read("t").select("p", "k", "v").collect()), key=str)
     assert got == sorted([("d1", None, 3), ("d1", "k", 2), ("d2", "k", 4)], key=str)
     assert os.path.isdir(str(tmp_path / "s" / "t"))
+
+
+def test_personal_data_tags_reach_stored_outputs(spark, small):
+    from cyclebook.sources.contracts import is_personal
+
+    run = q.open_run(spark, small)
+    assert is_personal(run.staged("customers"), "NO_CPF")
+    assert is_personal(run.staged("customers"), "NM_CONTA")
+    summary = run.store_summary()
+    assert is_personal(summary, "CPF") and is_personal(summary, "CONTA")
+    assert not is_personal(summary, "CLOSING_BALANCE")
+    detail = run.store_detail()
+    assert all(is_personal(detail, c) for c in ("CPF", "CONTA", "CARTAO"))
+    masked = q.pii_mask(spark, small)
+    assert is_personal(masked, "no_cpf") and is_personal(masked, "nm_conta")
