@@ -112,3 +112,17 @@ def test_heavy_accounts(spark, small):
     for a, est in got.items():
         assert exact[a] >= 0.005 * n
         assert abs(est - exact[a]) <= 0.001 * n
+
+
+def test_streaming_summary_restart_changes_nothing(spark, small):
+    store = new_store_dir(spark, "stream-restart")
+    first = bag(s.streaming_statement_summary(spark, small, store).drop("DT_CARGA").collect())
+    again = bag(s.streaming_statement_summary(spark, small, store).drop("DT_CARGA").collect())
+    assert first == again and sum(first.values()) > 0
+
+
+def test_streaming_routing_restart_adds_nothing(spark, small):
+    store = new_store_dir(spark, "stream-routing-restart")
+    first = bag(s.streaming_transaction_routing(spark, small, store).collect())
+    again = bag(s.streaming_transaction_routing(spark, small, store).collect())
+    assert first == again
