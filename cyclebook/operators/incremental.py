@@ -34,14 +34,17 @@ class Mark:
 DEFAULT_MARK = Mark(DEFAULT_MARK_DATE, DEFAULT_MARK_TS)
 
 
-def high_water_mark(log: DataFrame) -> DataFrame:
+def high_water_mark(log: DataFrame | None, spark=None) -> DataFrame:
     """One row, MARK_DATE and MARK_TS, from a control log.
 
     Two independent maxima: the largest cut-off date, and the largest load
-    start read as local wall clock.  Without a log, rows or any load start both
-    fall back to the defaults together.
+    start read as local wall clock.  Without a log (``log`` None, which needs
+    ``spark``), rows or any load start both fall back to the defaults together.
     """
     spark_default = (F.lit(DEFAULT_MARK_DATE), instant(DEFAULT_MARK_TS))
+    if log is None:
+        return spark.range(1).select(spark_default[0].alias("MARK_DATE"),
+                                     spark_default[1].alias("MARK_TS"))
     agg = log.agg(F.max("dt_totalassunetl").alias("d"), F.max("dt_inicarga").alias("t"))
     has_ts = F.col("t").isNotNull()
     return agg.select(
@@ -84,19 +87,24 @@ def late_filter(feed: DataFrame, mark: Mark) -> DataFrame:
                        & (F.col("ingestion_timestamp") > instant(mark.ts)))
 
 
-def self_delta_filter(feed: DataFrame, target: DataFrame, date_col: str = "dt_totalassunetl",
+def self_delta_filter(feed: DataFrame, target: DataFrame | None,
+                      date_col: str = "dt_totalassunetl",
                       ref_col: str = "ingestion_ref_date") -> DataFrame:
     """Rows at or after the newest date already in the target (ingestion time ignored).
 
     The target's maximum is an uncorrelated scalar subquery that Spark
-    evaluates once; an empty target gives NULL, which lets nothing through.
+    evaluates once; an empty or missing target lets nothing through.
     """
+    if target is None:
+        return feed.filter(F.lit(False))
     newest = target.agg(compact_date(F.max(date_col))).scalar()
     return feed.filter(F.col(ref_col) >= newest)
 
 
-def next_load_date(log: DataFrame) -> DataFrame:
+def next_load_date(log: DataFrame | None, spark=None) -> DataFrame:
     """LAST_DATE, the largest logged cut-off date, and NEXT_DATE one day later."""
+    if log is None:
+        return spark.createDataFrame([(None, None)], "LAST_DATE date, NEXT_DATE date")
     return log.agg(F.max("dt_totalassunetl").alias("LAST_DATE")).select(
         "LAST_DATE", F.date_add("LAST_DATE", 1).alias("NEXT_DATE"))
 

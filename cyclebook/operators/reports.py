@@ -121,10 +121,12 @@ def unlogged_cutoffs(accounts: DataFrame, log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ROWS"),
         F.countDistinct("ingestion_source").alias("PATHS"),
         F.min("ingestion_timestamp").alias("FIRST_LANDED"))
+    out = per_cut.select(parse_compact("ingestion_ref_date").alias("CUTOFF"), "ROWS", "PATHS",
+                         "FIRST_LANDED")
+    if log is None:
+        return out
     logged = log.select(F.col("dt_totalassunetl").alias("CUTOFF")).distinct()
-    return (per_cut.select(parse_compact("ingestion_ref_date").alias("CUTOFF"), "ROWS", "PATHS",
-                           "FIRST_LANDED")
-            .join(logged, "CUTOFF", "left_anti"))
+    return out.join(logged, "CUTOFF", "left_anti")
 
 
 # -- repeats and conflicts -----------------------------------------------------

@@ -51,11 +51,11 @@ def _store(spark, label: str) -> Store:
 
 # -- incremental loading ---------------------------------------------------------
 def high_water_mark(spark, base_dir):
-    return incremental.high_water_mark(open_inputs(spark, base_dir).control_log)
+    return incremental.high_water_mark(open_inputs(spark, base_dir).control_log, spark)
 
 
 def next_load_date(spark, base_dir):
-    return incremental.next_load_date(open_inputs(spark, base_dir).control_log)
+    return incremental.next_load_date(open_inputs(spark, base_dir).control_log, spark)
 
 
 def self_delta_filter(spark, base_dir):
@@ -321,7 +321,8 @@ def _raw(i: Inputs) -> dict[str, DataFrame]:
 
 def feed_quality_profile(spark, base_dir):
     raw = _raw(open_inputs(spark, base_dir))
-    return reduce(DataFrame.unionByName, [reports.column_profile(df, t) for t, df in raw.items()])
+    return reduce(DataFrame.unionByName, [reports.column_profile(df, t) for t, df in raw.items()
+                                          if df is not None])
 
 
 def feed_duplicates(spark, base_dir):

@@ -80,6 +80,12 @@ def feed_location(base_dir: str, feed: str, env: str = "prd") -> str:
     return os.path.join(base_dir, folder, f"{FEED_TABLES[feed]}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{table}.parquet"))
 
@@ -129,7 +135,7 @@ class Inputs:
         self._log_dir, self._check = control_log_dir or base_dir, check
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
-    def feed(self, name: str) -> DataFrame:
+    def feed(self, name: str) -> DataFrame | None:
         if name not in self._tables:
             if name in FEED_TABLES:
                 df = read_feed(self._spark, self._base, name, self._env)
@@ -137,7 +143,10 @@ class Inputs:
             elif name == "master":
                 self._tables[name] = read_table(self._spark, self._base, MASTER_TABLE)
             elif name == "control_log":
-                self._tables[name] = read_table(self._spark, self._log_dir, CONTROL_LOG_TABLE)
+                # No log yet (a first load) reads as None.
+                path = os.path.join(self._log_dir, f"{CONTROL_LOG_TABLE}.parquet")
+                self._tables[name] = (read_table(self._spark, self._log_dir, CONTROL_LOG_TABLE)
+                                      if path_exists(self._spark, path) else None)
             else:
                 raise KeyError(name)
         return self._tables[name]

@@ -32,7 +32,7 @@ from cyclebook.operators.staging import STAGED_COLUMNS, stage_rows
 from cyclebook.session import new_store_dir, prepare
 from cyclebook.sinks.store import BATCH, Store
 from cyclebook.sources.contracts import CONTRACTS
-from cyclebook.sources.feeds import FEED_SCHEMAS, feed_location, read_table
+from cyclebook.sources.feeds import FEED_SCHEMAS, feed_location, load_inputs, read_table
 
 # Late files land days after their cut-off; de-duplication state of a cut-off
 # date is kept this long after the newest cut-off seen, then dropped.
@@ -53,7 +53,7 @@ def feed_stream(spark: SparkSession, base_dir: str, feed: str, env: str = "prd",
 
 
 def _mark(spark: SparkSession, base_dir: str) -> Mark:
-    return read_mark(read_table(spark, base_dir, "control_log"))
+    return read_mark(load_inputs(spark, base_dir).control_log)
 
 
 def _run(query) -> None:

@@ -114,3 +114,19 @@ def test_personal_data_tags_reach_stored_outputs(spark, small):
     assert all(is_personal(detail, c) for c in ("CPF", "CONTA", "CARTAO"))
     masked = q.pii_mask(spark, small)
     assert is_personal(masked, "no_cpf") and is_personal(masked, "nm_conta")
+
+
+def test_first_load_without_a_control_log(spark, small, tmp_path):
+    base = str(tmp_path / "landing")
+    for t in ("statement_accounts", "statement_transactions", "statement_customers",
+              "statement_barcodes", "account_master"):
+        spark.read.parquet(os.path.join(small, f"{t}.parquet")).write.parquet(
+            os.path.join(base, f"{t}.parquet"))
+    mark = q.high_water_mark(spark, base).first()
+    assert (mark["MARK_DATE"], mark["MARK_TS"]) == ("19900101", dt.datetime(1990, 1, 1))
+    assert tuple(q.next_load_date(spark, base).first()) == (None, None)
+    assert q.self_delta_filter(spark, base).count() == 0
+    # With no log every landed row up to the run instant is new.
+    everything = q.statement_backfill(spark, small).count()
+    assert q.daily_statement_load(spark, base).count() == everything
+    assert q.unlogged_cutoffs(spark, base).count() > 0
