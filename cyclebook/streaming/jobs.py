@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 
 from cyclebook.config import DEFAULT_RUN_TS
@@ -71,23 +72,25 @@ def stage_stream(spark: SparkSession, base_dir: str, kind: str, mark: Mark) -> D
     return stage_rows(since_mark(feed_stream(spark, base_dir, kind), mark), kind)
 
 
+def account_staging_writer(spark: SparkSession, base_dir: str, store: Store) -> DataStreamWriter:
+    """Staged invoice headers appended to the accounts work table through the file sink."""
+    staged = stage_stream(spark, base_dir, "accounts", _mark(spark, base_dir))
+    return (staged.writeStream.format("parquet").option("path", store.path("work_accounts"))
+            .option("checkpointLocation", _checkpoint(store, "work_accounts")))
+
+
 def streaming_account_staging(spark: SparkSession, base_dir: str, store_dir: str | None = None):
     """Stage invoice headers as files land; the work table grows batch by batch."""
     prepare(spark)
     store = Store(spark, store_dir or new_store_dir(spark, "stream-staging"))
-    staged = stage_stream(spark, base_dir, "accounts", _mark(spark, base_dir))
-    out = store.path("work_accounts")
-    _run(staged.writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", _checkpoint(store, "work_accounts"))
-         .trigger(availableNow=True).start())
-    return spark.read.schema(CONTRACTS["stage_accounts"]).parquet(out)
+    _run(account_staging_writer(spark, base_dir, store).trigger(availableNow=True).start())
+    return spark.read.schema(CONTRACTS["stage_accounts"]).parquet(store.path("work_accounts"))
 
 
 # -- transaction routing -----------------------------------------------------------
-def streaming_transaction_routing(spark: SparkSession, base_dir: str, store_dir: str | None = None):
-    """Route transactions as they land; rejected rows reach the reject table per batch."""
-    prepare(spark)
-    store = Store(spark, store_dir or new_store_dir(spark, "stream-routing"))
+def transaction_routing_writer(spark: SparkSession, base_dir: str,
+                               store: Store) -> DataStreamWriter:
+    """Routed transactions and their rejected rows, stored per micro-batch."""
     routed = routing.route_transactions(
         stage_stream(spark, base_dir, "transactions", _mark(spark, base_dir)))
 
@@ -97,24 +100,28 @@ def streaming_transaction_routing(spark: SparkSession, base_dir: str, store_dir:
         store.write_batch(routing.rejected_transactions(batch), "rejected_transactions", f"e{epoch}")
         batch.unpersist()
 
-    _run(routed.writeStream.foreachBatch(write)
-         .option("checkpointLocation", _checkpoint(store, "router_transactions"))
-         .trigger(availableNow=True).start())
+    return (routed.writeStream.foreachBatch(write)
+            .option("checkpointLocation", _checkpoint(store, "router_transactions")))
+
+
+def streaming_transaction_routing(spark: SparkSession, base_dir: str, store_dir: str | None = None):
+    """Route transactions as they land; rejected rows reach the reject table per batch."""
+    prepare(spark)
+    store = Store(spark, store_dir or new_store_dir(spark, "stream-routing"))
+    _run(transaction_routing_writer(spark, base_dir, store).trigger(availableNow=True).start())
     if not store.exists("router_transactions"):
         return spark.createDataFrame([], CONTRACTS["route_transactions"])
     return store.read("router_transactions").drop(BATCH)
 
 
 # -- running route counts -------------------------------------------------------------
-def streaming_route_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None):
-    """Running rows per router, cut-off, file and route for invoices and transactions.
+def route_counts_writer(spark: SparkSession, base_dir: str, store: Store) -> DataStreamWriter:
+    """Running route counts, rewritten in full after every micro-batch.
 
     Invoice rows repeating an earlier staged row are counted once; the
     de-duplication state is keyed by cut-off date and dropped once the
     cut-off falls behind the watermark.
     """
-    prepare(spark)
-    store = Store(spark, store_dir or new_store_dir(spark, "stream-counts"))
     mark = _mark(spark, base_dir)
     master = read_table(spark, base_dir, "account_master")
     staged_inv = stage_stream(spark, base_dir, "accounts", mark)
@@ -133,9 +140,15 @@ def streaming_route_counts(spark: SparkSession, base_dir: str, store_dir: str |
     def write(batch: DataFrame, epoch: int) -> None:
         store.replace(batch, "route_counts")
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", _checkpoint(store, "route_counts"))
-         .trigger(availableNow=True).start())
+    return (counts.writeStream.outputMode("complete").foreachBatch(write)
+            .option("checkpointLocation", _checkpoint(store, "route_counts")))
+
+
+def streaming_route_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None):
+    """Running rows per router, cut-off, file and route for invoices and transactions."""
+    prepare(spark)
+    store = Store(spark, store_dir or new_store_dir(spark, "stream-counts"))
+    _run(route_counts_writer(spark, base_dir, store).trigger(availableNow=True).start())
     return store.read("route_counts")
 
 
@@ -192,11 +205,9 @@ def refresh_statements(spark: SparkSession, store: Store, master: DataFrame, bat
     store.upsert(summary, "statement_summary", ["BILLING_DATE_FIM", "CONTA"], "BILLING_DATE_FIM")
 
 
-def streaming_statement_summary(spark: SparkSession, base_dir: str, store_dir: str | None = None,
-                                max_files_per_trigger: int | None = None):
-    """Statement summary rows maintained as the four feeds land, in any order."""
-    prepare(spark)
-    store = Store(spark, store_dir or new_store_dir(spark, "stream-summary"))
+def statement_summary_writer(spark: SparkSession, base_dir: str, store: Store,
+                             max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Each micro-batch stored and the statements it touched upserted."""
     mark = _mark(spark, base_dir)
     master = read_table(spark, base_dir, "account_master")
     stream = _all_feeds_stream(spark, base_dir, mark, max_files_per_trigger)
@@ -206,9 +217,39 @@ def streaming_statement_summary(spark: SparkSession, base_dir: str, store_dir: s
         refresh_statements(spark, store, master, batch, epoch)
         batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(write)
-         .option("checkpointLocation", _checkpoint(store, "statement_summary"))
-         .trigger(availableNow=True).start())
+    return (stream.writeStream.foreachBatch(write)
+            .option("checkpointLocation", _checkpoint(store, "statement_summary")))
+
+
+def streaming_statement_summary(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                                max_files_per_trigger: int | None = None):
+    """Statement summary rows maintained as the four feeds land, in any order."""
+    prepare(spark)
+    store = Store(spark, store_dir or new_store_dir(spark, "stream-summary"))
+    writer = statement_summary_writer(spark, base_dir, store, max_files_per_trigger)
+    _run(writer.trigger(availableNow=True).start())
     if not store.exists("statement_summary"):
         return spark.createDataFrame([], CONTRACTS["statement_summary"])
     return store.read("statement_summary")
+
+
+# -- continuous operation -------------------------------------------------------------
+WRITERS = {
+    "streaming_account_staging": account_staging_writer,
+    "streaming_transaction_routing": transaction_routing_writer,
+    "streaming_route_counts": route_counts_writer,
+    "streaming_statement_summary": statement_summary_writer,
+}
+
+
+def start(job: str, spark: SparkSession, base_dir: str, store_dir: str,
+          every: str = "1 minute") -> StreamingQuery:
+    """Start one of the streaming jobs continuously, one micro-batch per ``every``.
+
+    It shares its sink and checkpoint with the catch-up form of the same job
+    over ``store_dir``, so the two can alternate: either resumes where the
+    other stopped.
+    """
+    prepare(spark)
+    writer = WRITERS[job](spark, base_dir, Store(spark, store_dir))
+    return writer.trigger(processingTime=every).start()

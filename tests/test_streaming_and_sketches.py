@@ -126,3 +126,14 @@ def test_streaming_routing_restart_adds_nothing(spark, small):
     first = bag(s.streaming_transaction_routing(spark, small, store).collect())
     again = bag(s.streaming_transaction_routing(spark, small, store).collect())
     assert first == again
+
+
+def test_continuous_start_resumes_the_catch_up_checkpoint(spark, small):
+    store = new_store_dir(spark, "stream-continuous")
+    query = s.start("streaming_account_staging", spark, small, store, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    again = bag(s.streaming_account_staging(spark, small, store).collect())
+    assert again == bag(q.stage_accounts(spark, small).collect())
