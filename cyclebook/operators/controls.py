@@ -33,6 +33,23 @@ def control_label(subject: Subject) -> F.Column:
                     day_month_year("DATA_CORTE"))
 
 
+def route_file_counts(routed: DataFrame, labels: list[str]) -> DataFrame:
+    """Rows per file identity and route, for the routes in ``labels``.
+
+    One conditional aggregate per router, unpivoted to (route, rows) pairs.
+    Subjects filter the unpivoted rows, a filter Spark can neither push below
+    the unpivot nor use to prune the aggregate, so the subjects of one router
+    read identical aggregates, which exchange reuse can share.
+    """
+    route = F.col("ROUTE_GROUP")
+    wide = routed.groupBy(*FILE_IDENTITY).agg(
+        *[F.count(F.when(route == F.lit(label), 1)).alias(label) for label in labels])
+    pairs = F.array(*[F.struct(F.lit(label).alias("_route"), F.col(label).alias("_rows"))
+                      for label in labels])
+    return wide.select(*FILE_IDENTITY, F.explode(pairs).alias("_p")).select(
+        *FILE_IDENTITY, "_p._route", "_p._rows")
+
+
 def subject_totals(counted: DataFrame, subject: Subject, run_ts: dt.datetime,
                    loaded: DataFrame | None = None) -> DataFrame:
     """One control row per file identity with at least one counted row.
@@ -41,6 +58,19 @@ def subject_totals(counted: DataFrame, subject: Subject, run_ts: dt.datetime,
     BILLING_DATE_FIM) the number of summary rows stored for that file.
     """
     grouped = counted.groupBy(*FILE_IDENTITY).agg(F.count(F.lit(1)).alias("QT_TOTALASSUNORIETL"))
+    return _control_rows(grouped, subject, run_ts, loaded)
+
+
+def subject_totals_from_counts(counts: DataFrame, label: str, subject: Subject,
+                               run_ts: dt.datetime, loaded: DataFrame | None = None) -> DataFrame:
+    """subject_totals from route_file_counts of the router, for the route ``label``."""
+    grouped = counts.filter((F.col("_route") == F.lit(label)) & (F.col("_rows") > 0)).select(
+        *FILE_IDENTITY, F.col("_rows").alias("QT_TOTALASSUNORIETL"))
+    return _control_rows(grouped, subject, run_ts, loaded)
+
+
+def _control_rows(grouped: DataFrame, subject: Subject, run_ts: dt.datetime,
+                  loaded: DataFrame | None) -> DataFrame:
     if loaded is not None:
         joined = grouped.join(
             loaded,
@@ -102,13 +132,24 @@ def total_without_transactions(routed_statements: DataFrame, run_ts: dt.datetime
 def control_totals(routed_invoices: DataFrame, routed_transactions: DataFrame,
                    routed_statements: DataFrame, summary: DataFrame,
                    run_ts: dt.datetime) -> DataFrame:
-    """Union of the five subject totals of one run, repeats kept."""
+    """Union of the five subject totals of one run, repeats kept.
+
+    Each router is counted per file and route in one conditional aggregate;
+    the three invoice subjects read the same aggregate.
+    """
+    invoices = route_file_counts(routed_invoices, [C.ROUTE_VALID, C.ROUTE_UNKNOWN_ACCOUNT,
+                                                   C.ROUTE_SMALL_BALANCE])
     parts = [
-        total_valid_vs_loaded(routed_invoices, summary, run_ts),
-        total_unknown_accounts(routed_invoices, run_ts),
-        total_small_balances(routed_invoices, run_ts),
-        total_rejected_transactions(routed_transactions, run_ts),
-        total_without_transactions(routed_statements, run_ts),
+        subject_totals_from_counts(invoices, C.ROUTE_VALID, C.SUBJECT_VALID, run_ts,
+                                   loaded_per_file(summary)),
+        subject_totals_from_counts(invoices, C.ROUTE_UNKNOWN_ACCOUNT, C.SUBJECT_UNKNOWN_ACCOUNT,
+                                   run_ts),
+        subject_totals_from_counts(invoices, C.ROUTE_SMALL_BALANCE, C.SUBJECT_SMALL_BALANCE,
+                                   run_ts),
+        subject_totals_from_counts(route_file_counts(routed_transactions, [C.ROUTE_REJECTED_ZERO]),
+                                   C.ROUTE_REJECTED_ZERO, C.SUBJECT_REJECTED_ZERO, run_ts),
+        subject_totals_from_counts(route_file_counts(routed_statements, [C.ROUTE_NO_TRANSACTIONS]),
+                                   C.ROUTE_NO_TRANSACTIONS, C.SUBJECT_NO_TRANSACTIONS, run_ts),
     ]
     return reduce(DataFrame.unionByName, parts)
 
