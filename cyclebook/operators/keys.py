@@ -28,15 +28,19 @@ def global_rank(df: DataFrame, order: list[str], rank_col: str = "_rank",
                 partitions: int | None = None, total_col: str | None = None) -> DataFrame:
     """Add ``rank_col`` = 1..N in ascending ``order`` (NULLs first); ties in any order.
 
-    With ``total_col`` the row count N is added as well.  The input is
-    checkpointed to the shared checkpoint folder on the way.
+    With ``total_col`` the row count N is added as well.  ``partitions`` fixes
+    the number of ranges (default: the session's shuffle partitions, which
+    adaptive execution may merge).  The input is checkpointed to the shared
+    checkpoint folder on the way.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c).asc_nulls_first() for c in order] + [F.col(TIE).asc()]
     tagged = df.withColumn(TIE, F.monotonically_increasing_id())
-    ranged = tagged.repartitionByRange(n, *sort_cols)
+    # Without an explicit count adaptive execution may merge neighbouring
+    # ranges; positions are taken after the checkpoint, so that is safe.
+    ranged = (tagged.repartitionByRange(partitions, *sort_cols) if partitions
+              else tagged.repartitionByRange(*sort_cols))
     ranged.persist(StorageLevel.MEMORY_AND_DISK)
     stable = ranged.checkpoint(eager=True)
     ranged.unpersist()

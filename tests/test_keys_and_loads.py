@@ -14,7 +14,7 @@ from cyclebook.sinks.store import Store
 from cyclebook.sources.feeds import load_inputs
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 8])
 def test_global_rank_matches_sorted_order(spark, partitions):
     # Many ties, NULLs and a large group of identical rows.
     rows = ([("b", None)] * 50 + [("a", 2), ("a", 1), (None, 5), ("c", 1)] + [("a", 1)] * 7
