@@ -28,12 +28,12 @@ ROWS_PER_SALT = 2_000_000
 
 def hot_keys(df: DataFrame, keys: list[str], support: float,
              rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Keys that may hold at least ``support`` of the rows, with their salt counts.
+    """Keys that need more than one salt, with their salt counts.
 
     freqItems may return false positives but never misses a key above the
     support; its single result row holds at most about 1/support keys.  They
-    are counted exactly in one aggregate over the key columns, and the small
-    result (one row per candidate) becomes a local DataFrame reused by both
+    are counted exactly in one aggregate over the key columns; those with more
+    than ``rows_per_salt`` rows form a small local DataFrame reused by both
     sides of the join.
     """
     spark = df.sparkSession
@@ -46,8 +46,8 @@ def hot_keys(df: DataFrame, keys: list[str], support: float,
     candidates = F.broadcast(spark.createDataFrame(found, T.StructType(key_schema)))
     counted = (df.select(*keys).join(candidates, keys, "left_semi")
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect())
-    rows = [(*[r[k] for k in keys], max(1, math.ceil(r["_n"] / rows_per_salt)))
-            for r in counted]
+    rows = [(*[r[k] for k in keys], math.ceil(r["_n"] / rows_per_salt))
+            for r in counted if r["_n"] > rows_per_salt]
     return spark.createDataFrame(rows, schema)
 
 
@@ -61,7 +61,10 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, keys, support, rows_per_salt))
+    hot = hot_keys(big, keys, support, rows_per_salt)
+    if hot.isEmpty():
+        return big.join(small, keys, how)
+    hot = F.broadcast(hot)
     salts = F.coalesce(F.col(SALTS), F.lit(1))
     big_s = (big.join(hot, keys, "left")
              .withColumn(SALT, F.floor(F.rand(seed) * salts).cast("int")).drop(SALTS))

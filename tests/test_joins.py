@@ -20,8 +20,7 @@ def _sides(spark):
 def test_hot_keys_get_salts_by_size(spark):
     big, _ = _sides(spark)
     got = {(r["k"], r["c"]): r["_salts"] for r in hot_keys(big, ["k", "c"], 0.05, 10).collect()}
-    assert got[("hot", 0)] == 10 and got[("hot", 1)] == 10 and got[("hot", 2)] == 10
-    assert got[("warm", 1)] == 4
+    assert got == {("hot", 0): 10, ("hot", 1): 10, ("hot", 2): 10, ("warm", 1): 4}
 
 
 def test_salted_inner_and_left_joins_equal_plain_joins(spark):
@@ -36,3 +35,13 @@ def test_salts_spread_a_heavy_key(spark):
     big, small = _sides(spark)
     joined = salted_join(big, small, ["k", "c"], "inner", support=0.05, rows_per_salt=7)
     assert joined.filter(F.col("k") == "hot").count() == 100 * 1 + 100 * 2
+
+
+def test_statement_router_same_rows_with_salting_forced(spark, small):
+    from cyclebook.operators import routing
+    from cyclebook.plans import queries as q
+
+    run = q.open_run(spark, small)
+    plain = routing.route_statements_from_pairs(run.pairs, run.printable)
+    salted = routing.route_statements_from_pairs(run.pairs, run.printable, rows_per_salt=25)
+    assert bag(salted.collect()) == bag(plain.collect())

@@ -56,10 +56,15 @@ def test_no_cartesian_product_or_row_udf(spark, small, run):
 
 
 def test_statement_join_is_salted_for_heavy_accounts(run):
-    p = plan(routing.route_statements_from_pairs(run.pairs, run.printable))
+    p = plan(routing.route_statements_from_pairs(run.pairs, run.printable, rows_per_salt=50))
     assert "_salt" in p
 
 
+def test_statement_join_is_plain_when_no_key_needs_salting(run):
+    p = plan(routing.route_statements_from_pairs(run.pairs, run.printable))
+    assert "_salt" not in p
+
+
 def test_invoices_shuffle_once_for_dedup_and_lookup(spark, run):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
