@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from cyclebook import config as C
 from cyclebook.config import RunSettings, as_utc
-from cyclebook.operators import (controls, incremental, invariants, reports, routing, sketches,
-                                 staging, statements)
+from cyclebook.operators import controls, incremental, invariants, reports, sketches
 from cyclebook.operators.incremental import read_mark
 from cyclebook.plans import daily_load
 from cyclebook.plans.daily_load import LoadRun
