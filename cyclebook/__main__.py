@@ -1,10 +1,11 @@
 """Command line: run the daily load or one named job.
 
-    spark-submit -m cyclebook load --landing DIR --store DIR [--run-ts ISO]
-                                   [--mark-date yyyyMMdd --mark-ts ISO]
-    spark-submit -m cyclebook job NAME --landing DIR [--out DIR]
+    python -m cyclebook load --landing DIR --store DIR [--run-ts ISO]
+                             [--mark-date yyyyMMdd --mark-ts ISO]
+    python -m cyclebook job NAME --landing DIR [--out DIR]
 
-The session comes from the submitting environment (``getOrCreate``); set
+or ``spark-submit --py-files cyclebook.zip cyclebook/__main__.py ...``.  The
+session comes from the submitting environment (``getOrCreate``); set
 ``spark.checkpoint.dir`` to shared storage there.  Instants without a zone
 are read as UTC.
 """
