@@ -39,7 +39,7 @@ def route_file_counts(routed: DataFrame, labels: list[str]) -> DataFrame:
     One conditional aggregate per router, unpivoted to (route, rows) pairs.
     Subjects filter the unpivoted rows, a filter Spark can neither push below
     the unpivot nor use to prune the aggregate, so the subjects of one router
-    read identical aggregates, which exchange reuse can share.
+    read identical aggregates and Spark reuses their exchange.
     """
     route = F.col("ROUTE_GROUP")
     wide = routed.groupBy(*FILE_IDENTITY).agg(

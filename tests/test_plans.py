@@ -78,3 +78,10 @@ def test_invoices_shuffle_once_for_dedup_and_lookup(spark, run):
 def test_detail_keys_need_no_global_window(run):
     p = plan(statements.statement_detail(run.routed_statements))
     assert "row_number" not in p
+
+
+def test_control_subjects_share_the_invoice_aggregate(run):
+    df = controls.control_totals(run.routed_invoices, run.routed_transactions,
+                                 run.routed_statements, run.summary, run.run_ts)
+    df.collect()
+    assert plan(df).count("ReusedExchange") >= 2
