@@ -4,6 +4,7 @@ import os
 import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cyclebook.functions.text import company_of, file_name, strip_padding
@@ -32,9 +33,11 @@ def test_streaming_route_counts_equal_batch(spark, small):
     assert bag(s.streaming_route_counts(spark, small).collect()) == bag(batch.collect())
 
 
-def test_streaming_summary_equals_batch(spark, small):
-    got = s.streaming_statement_summary(spark, small).drop("DT_CARGA")
-    want = q.statement_summary(spark, small).drop("DT_CARGA")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streaming_summary_equals_batch(spark, data_root, scale):
+    base = os.path.join(data_root, scale)
+    got = s.streaming_statement_summary(spark, base).drop("DT_CARGA")
+    want = q.statement_summary(spark, base).drop("DT_CARGA")
     assert bag(got.collect()) == bag(want.collect())
 
 
