@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cyclebook.llm.common import Scratch, read_table
 
 Q = 8
-ERROR_RATE = 0.1
+ERROR_RATE = 0.08
 WINDOW = 512
 PART_CHARS = 8_000_000
 _TABLE_BITS = 20
