@@ -57,7 +57,7 @@ class Shingler:
 
     def __init__(self, n: int):
         self.n = n
-        self._known: dict[str, int] = {}
+        self._known: dict[str, bytes] = {}
 
     def __call__(self, words: list[str]) -> np.ndarray:
         found = list(map(self._known.get, words))
@@ -66,9 +66,9 @@ class Shingler:
                 self._known = {}
             for w in words:
                 if w not in self._known:
-                    self._known[w] = xxhash.xxh3_64_intdigest(w)
-            found = list(map(self._known.__getitem__, words))
-        codes = np.array(found, dtype=np.uint64)
+                    self._known[w] = xxhash.xxh3_64_digest(w)
+            found = map(self._known.__getitem__, words)
+        codes = np.frombuffer(b"".join(found), np.uint64)
         n = min(self.n, len(codes))
         if not n:
             return codes
@@ -82,7 +82,8 @@ class Shingler:
 
 def _signature(grams: np.ndarray, factors: np.ndarray, bands: int) -> np.ndarray:
     """One hash per band of the minima of the n-grams under random permutations."""
-    low = np.full(len(factors), 2**64 - 1, dtype=np.uint64)
+    grams = (grams >> np.uint64(32)).astype(np.uint32)
+    low = np.full(len(factors), 2**32 - 1, dtype=np.uint32)
     for at in range(0, len(grams), 2048):
         low = np.minimum(low, (grams[at:at + 2048, None] * factors[None]).min(0))
     return np.array([xxhash.xxh3_64_intdigest(b.tobytes()) for b in low.reshape(bands, -1)], np.uint64).view(np.int64)
@@ -96,7 +97,7 @@ def link_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     scratch = Scratch(documents.sparkSession, "ngrams")
     bands, rows = choose_bands(threshold, recall)
-    factors = np.random.default_rng(11).integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = np.random.default_rng(11).integers(0, 2**31, bands * rows, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
