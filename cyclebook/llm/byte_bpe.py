@@ -95,7 +95,8 @@ def encode_long(documents: DataFrame, ranks: bytes, text_col: str = "text", ids_
     # Stored, so that the row numbers are the same for every later reader.
     pieces = Scratch(documents.sparkSession, "chunks").store(
         documents.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_rest"),
-                         F.posexplode(cut(text_col)).alias("_at", "_piece")))
+                         cut(text_col).alias("_pieces"))
+        .select("_row", "_rest", F.posexplode("_pieces").alias("_at", "_piece")))
     done = pieces.repartition("_row", "_at").select("_row", "_at", encode(F.col("_piece"), ranks).alias("_ids"))
     joined = done.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_at", "_ids"))).alias("_all")) \
         .select("_row", F.flatten(F.col("_all._ids")).alias("_ids"))
