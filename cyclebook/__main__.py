@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cyclebook.config import DEFAULT_RUN_TS, RunSettings, as_utc
+from cyclebook.config import RunSettings, as_utc
 
 
 def _instant(text: str) -> dt.datetime:
@@ -31,7 +31,8 @@ def _parser() -> argparse.ArgumentParser:
     load = sub.add_parser("load", help="run one daily statement load into a store")
     load.add_argument("--landing", required=True, help="folder with the feeds and dimensions")
     load.add_argument("--store", required=True, help="folder of the stored outputs")
-    load.add_argument("--run-ts", type=_instant, default=DEFAULT_RUN_TS)
+    load.add_argument("--run-ts", type=_instant,
+                      help="read rows landed up to this instant (default: now)")
     load.add_argument("--mark-date", help="explicit mark date (yyyyMMdd) for a backfill")
     load.add_argument("--mark-ts", type=_instant, help="explicit mark instant for a backfill")
     load.add_argument("--env", default="prd")
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         from cyclebook.sources.feeds import load_inputs
 
         prepare(spark)
-        settings = RunSettings(run_ts=args.run_ts, mark_date=args.mark_date,
+        settings = RunSettings(run_ts=args.run_ts or dt.datetime.now(dt.timezone.utc), mark_date=args.mark_date,
                                mark_ts=args.mark_ts, env=args.env)
         result = run_daily_load(spark, load_inputs(spark, args.landing, args.env),
                                 Store(spark, args.store), settings)

@@ -59,5 +59,5 @@ def mask_personal(c: Column | str) -> Column:
 def whole_number(c: Column | str) -> Column:
     """Digits-only text as a whole number, NULL for empty or non-digit text."""
     txt = strip_padding(c)
-    return F.when(txt.rlike(r"^[0-9]+$"),
+    return F.when(txt.rlike(r"^[0-9]+\z"),
                   txt.try_cast("decimal(38,0)"))

@@ -31,6 +31,10 @@ class Mark:
         return f"{self.date}_{as_utc(self.ts).strftime('%Y%m%dT%H%M%S%f')}"
 
 
+def from_micros(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 DEFAULT_MARK = Mark(DEFAULT_MARK_DATE, DEFAULT_MARK_TS)
 
 
@@ -59,8 +63,9 @@ def read_mark(log: DataFrame | None) -> Mark:
     """The mark as Python values: one aggregate row reaches the driver."""
     if log is None:
         return DEFAULT_MARK
-    row = high_water_mark(log).first()
-    return Mark(row["MARK_DATE"], as_utc(row["MARK_TS"]))
+    # As a number: a timestamp would reach Python in the driver's own time zone.
+    row = high_water_mark(log).select("MARK_DATE", F.unix_micros("MARK_TS").alias("MICROS")).first()
+    return Mark(row["MARK_DATE"], from_micros(row["MICROS"]))
 
 
 def delta_filter(feed: DataFrame, mark: Mark, run_ts: dt.datetime) -> DataFrame:

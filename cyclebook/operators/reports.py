@@ -141,8 +141,7 @@ def duplicate_summary(df: DataFrame, table: str) -> DataFrame:
     """
     cols = df.columns
     hashed = df.withColumns({"_h1": F.xxhash64(*cols),
-                             "_h2": F.hash(*cols).cast("long") * F.lit(4294967296)
-                             + F.hash(F.lit("salt"), *cols).cast("long")})
+                             "_h2": F.xxhash64(F.lit("second"), *cols)})
     per_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     repeated = per_hash.filter(F.col("_n") > 1).select("_h1", "_h2")
     suspects = hashed.join(repeated, ["_h1", "_h2"], "left_semi")

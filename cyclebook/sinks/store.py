@@ -106,11 +106,6 @@ class Store:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*[f.name for f in schema.fields])
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name)
-        return self.spark.createDataFrame([], schema)
-
     # -- writes --------------------------------------------------------
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Rewrite a whole table and return it read back from storage."""
@@ -154,15 +149,19 @@ class Store:
                           else F.lit(None).cast(f.dataType).alias(f.name)
                           for f in schema.fields])
         old = self.read(name)
-        touched = new.select(partition_col).distinct()
-        affected = old.join(touched, partition_col, "left_semi")
+        # Partition values are calendar dates, so few; as literals they prune the stored table.
+        touched = [r[0] for r in new.select(partition_col).distinct().collect()]
+        in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(partition_col).isNull()
+        affected = old.filter(in_touched)
         new_keys = new.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
         cond = [affected[k].eqNullSafe(new_keys[f"_k_{k}"]) for k in keys]
         kept = affected.join(new_keys, cond, "left_anti")
-        merged = kept.unionByName(new)
+        merged = kept.unionByName(new).hint("rebalance", partition_col)
         staging = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex}")
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        staged = self.spark.read.schema(schema).parquet(staging)
+        staged = self.spark.read.schema(schema).parquet(staging).hint("rebalance", partition_col)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.path(name)))
         self._remove_own(staging)

@@ -18,26 +18,26 @@ Checkpoints and outputs live under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 
-from cyclebook.config import DEFAULT_RUN_TS
+from cyclebook.config import DEFAULT_RUN_TS, as_utc
 from cyclebook.functions.dates import load_time, local_wall_clock
 from cyclebook.functions.text import strip_padding
 from cyclebook.operators import routing, statements
-from cyclebook.operators.incremental import Mark, read_mark, since_mark
+from cyclebook.operators.incremental import Mark, from_micros, read_mark, since_mark
 from cyclebook.operators.staging import STAGED_COLUMNS, stage_rows
 from cyclebook.session import new_store_dir, prepare
 from cyclebook.sinks.store import BATCH, Store
 from cyclebook.sources.contracts import CONTRACTS
 from cyclebook.sources.feeds import FEED_SCHEMAS, feed_location, load_inputs, read_table
 
-# Late files land days after their cut-off; de-duplication state of a cut-off
-# date is kept this long after the newest cut-off seen, then dropped.
-DEDUP_RETENTION = "60 days"
+# Spark skips files much older than the newest one it has seen; late files must count.
+MAX_FILE_AGE = "36500d"
 
 
 def feed_stream(spark: SparkSession, base_dir: str, feed: str, env: str = "prd",
@@ -47,14 +47,25 @@ def feed_stream(spark: SparkSession, base_dir: str, feed: str, env: str = "prd",
     # A file source needs a folder or a pattern; a one-character class turns a
     # single file's path into a pattern that matches it.
     pattern = path[:-1] + f"[{path[-1]}]"
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(pattern)
 
 
-def _mark(spark: SparkSession, base_dir: str) -> Mark:
-    return read_mark(load_inputs(spark, base_dir).control_log)
+def _mark(spark: SparkSession, base_dir: str, store: Store, stream: str) -> Mark:
+    """The mark at the first start of a stream, kept for its restarts.
+
+    The control log moves on between two runs; a newer mark would filter out
+    files that the stream has not read yet.
+    """
+    saved = f"start_{stream}"
+    if not store.exists(saved):
+        mark = read_mark(load_inputs(spark, base_dir).control_log)
+        micros = int((as_utc(mark.ts) - from_micros(0)) / dt.timedelta(microseconds=1))
+        store.replace(spark.createDataFrame([(mark.date, micros)], "MARK_DATE string, MARK_MICROS long"), saved)
+    row = store.read(saved).first()
+    return Mark(row["MARK_DATE"], from_micros(row["MARK_MICROS"]))
 
 
 def _run(query) -> None:
@@ -74,7 +85,7 @@ def stage_stream(spark: SparkSession, base_dir: str, kind: str, mark: Mark) -> D
 
 def account_staging_writer(spark: SparkSession, base_dir: str, store: Store) -> DataStreamWriter:
     """Staged invoice headers appended to the accounts work table through the file sink."""
-    staged = stage_stream(spark, base_dir, "accounts", _mark(spark, base_dir))
+    staged = stage_stream(spark, base_dir, "accounts", _mark(spark, base_dir, store, "accounts"))
     return (staged.writeStream.format("parquet").option("path", store.path("work_accounts"))
             .option("checkpointLocation", _checkpoint(store, "work_accounts")))
 
@@ -92,7 +103,7 @@ def transaction_routing_writer(spark: SparkSession, base_dir: str,
                                store: Store) -> DataStreamWriter:
     """Routed transactions and their rejected rows, stored per micro-batch."""
     routed = routing.route_transactions(
-        stage_stream(spark, base_dir, "transactions", _mark(spark, base_dir)))
+        stage_stream(spark, base_dir, "transactions", _mark(spark, base_dir, store, "transactions")))
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.persist()
@@ -118,17 +129,13 @@ def streaming_transaction_routing(spark: SparkSession, base_dir: str, store_dir:
 def route_counts_writer(spark: SparkSession, base_dir: str, store: Store) -> DataStreamWriter:
     """Running route counts, rewritten in full after every micro-batch.
 
-    Invoice rows repeating an earlier staged row are counted once; the
-    de-duplication state is keyed by cut-off date and dropped once the
-    cut-off falls behind the watermark.
+    Invoice rows repeating an earlier staged row are counted once, however
+    late they land, so the state holds every distinct invoice row.
     """
-    mark = _mark(spark, base_dir)
+    mark = _mark(spark, base_dir, store, "route_counts")
     master = read_table(spark, base_dir, "account_master")
     staged_inv = stage_stream(spark, base_dir, "accounts", mark)
-    cols = staged_inv.columns
-    deduped = (staged_inv.withColumn("_cut", F.to_timestamp("DATA_CORTE", "yyyyMMdd"))
-               .withWatermark("_cut", DEDUP_RETENTION)
-               .dropDuplicates(cols + ["_cut"]).drop("_cut"))
+    deduped = staged_inv.dropDuplicates()
     inv = routing.route_distinct_invoices(deduped, master, load_time(DEFAULT_RUN_TS))
     txn = routing.route_transactions(stage_stream(spark, base_dir, "transactions", mark))
     tagged = (inv.select(F.lit("invoices").alias("ROUTER"), "DATA_CORTE", "NOME_ARQUIVO", "ROUTE_GROUP")
@@ -208,7 +215,7 @@ def refresh_statements(spark: SparkSession, store: Store, master: DataFrame, bat
 def statement_summary_writer(spark: SparkSession, base_dir: str, store: Store,
                              max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """Each micro-batch stored and the statements it touched upserted."""
-    mark = _mark(spark, base_dir)
+    mark = _mark(spark, base_dir, store, "summary")
     master = read_table(spark, base_dir, "account_master")
     stream = _all_feeds_stream(spark, base_dir, mark, max_files_per_trigger)
 
