@@ -181,7 +181,8 @@ def infer_wrappers(pages: DataFrame, host_col: str = "host", html_col: str = "ht
                 new = expression(blocks(page))
                 seen[host] = aligned(seen[host], new) if host in seen else new
         part = TaskContext.get().partitionId() % MERGE_GROUPS
-        yield pd.DataFrame({"host": list(seen), "part": part, "wrapper": [json.dumps(w) for w in seen.values()]})
+        if seen:
+            yield pd.DataFrame({"host": list(seen), "part": part, "wrapper": [json.dumps(w) for w in seen.values()]})
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         whole = None
