@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclebook.llm.byte_bpe import load_ranks, token_counts
-from cyclebook.llm.common import read_table
+from cyclebook.llm.common import Scratch, read_table
 
 RANGE = 4096
 
@@ -72,4 +72,6 @@ def at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
 
 def context_limit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token totals of all documents for every context limit."""
-    return limit_report(length_histogram(read_table(spark, base_dir, "documents"), load_ranks()))
+    histogram = length_histogram(read_table(spark, base_dir, "documents"), load_ranks())
+    # Stored, because the sums read it twice and would encode every text again.
+    return limit_report(Scratch(spark, "lengths").store(histogram))
