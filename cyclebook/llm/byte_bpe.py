@@ -29,7 +29,7 @@ from cyclebook.llm.common import Scratch, read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Texts of more characters than this are encoded in several chunks.
+#: Texts of more bytes than this are encoded in chunks of so many characters.
 CHUNK_CHARS = 1 << 20
 
 _RESYNC = re.compile(r"\S(?=[ \n])")
@@ -109,7 +109,8 @@ def with_token_ids(documents: DataFrame, ranks: bytes, text_col: str = "text", i
     """Replace ``text_col`` by the column ``ids_col`` of token ids; other columns stay."""
     documents = documents.drop(*({ids_col} - {text_col}))
     others = [c for c in documents.columns if c != text_col]
-    is_long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
+    # Bytes, because counting characters would read every text through.
+    is_long = F.coalesce(F.octet_length(text_col) > chunk_chars, F.lit(False))
     short = documents.filter(~is_long).select(*others, encode(F.col(text_col), ranks).alias(ids_col))
     long = documents.filter(is_long)
     if long.isEmpty():
