@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cyclebook.config import FILE_NAME_PATTERN
 
-# Characters stripped from both ends of keys and text fields.
-PADDING_CHARS = " \t"
+# White space stripped from both ends of keys and text fields.
+PADDING_CHARS = " \t\n\r\f\v"
 # Characters that count as padding when profiling raw feeds.
 WHITESPACE_CLASS = r"[ \t\n\r\f\x0B]"
 
@@ -18,7 +18,7 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_padding(c: Column | str) -> Column:
-    """Remove surrounding spaces and tabs (Spark's trim keeps tabs)."""
+    """Remove surrounding white space (Spark's trim removes spaces only)."""
     return F.btrim(_col(c), F.lit(PADDING_CHARS))
 
 

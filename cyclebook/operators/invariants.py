@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclebook import config as C
+from cyclebook.functions.text import strip_padding
+from cyclebook.operators.routing import current_serials
 from cyclebook.sinks.store import Store
 
 ROUTER_LABELS = {
@@ -27,20 +31,55 @@ def _anti_count(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list
     return left.join(r, cond, "left_anti").count()
 
 
-def load_checks(spark: SparkSession, store: Store) -> DataFrame:
-    """One row per check: CHECK_NAME, VIOLATIONS and PASSED."""
+def _tally(due: Column, **tables: DataFrame) -> int:
+    """Rows lost or doubled by a router, summed over accounts and cut-offs.
+
+    Each table has the columns A and D; ``due`` gives the rows that a key of the
+    table ``routed`` should have, from the other tables' counts.  Losses and repeats do not cancel out.
+    """
+    rows = reduce(DataFrame.unionByName, [t.select("A", "D", F.lit(name).alias("_t")) for name, t in tables.items()])
+    counts = rows.groupBy("A", "D").agg(*[F.count(F.when(F.col("_t") == name, 1)).alias(name) for name in tables])
+    return counts.agg(F.coalesce(F.sum(F.abs(F.col("routed") - due)), F.lit(0))).first()[0]
+
+
+def misrouted_rows(store: Store, master: DataFrame) -> int:
+    """Rows by which the three routers differ from what their inputs call for."""
+    def by_key(df: DataFrame, account: str) -> DataFrame:
+        return df.select(strip_padding(account).alias("A"), F.col("DATA_CORTE").alias("D"))
+
+    # An account with several current serials has its invoices once for each.
+    serials = current_serials(master).groupBy(F.col("COD_CONTA").alias("A")).agg(F.count(F.lit(1)).alias("_serials"))
+    staged = by_key(store.read("work_accounts").distinct(), "NM_CONTA").join(serials, "A", "left") \
+        .select("A", "D", F.explode(F.sequence(F.lit(1), F.coalesce("_serials", F.lit(1)))))
+    routed = store.read("router_invoices")
+    bad = _tally(F.col("staged"), staged=staged, routed=by_key(routed, "CONTA_CONTA"))
+
+    transactions = store.read("router_transactions")
+    bad += _tally(F.col("staged"), staged=by_key(store.read("work_transactions"), "NM_CONTA"),
+                  routed=by_key(transactions, "TRANSACAO_CONTA"))
+
+    # A statement has a row for every combination of invoice, customer, slip and printed transaction.
+    due = F.when(F.col("A").isNull(), 0).otherwise(
+        F.col("valid") * F.col("customers") * F.col("slips") * F.greatest(F.col("printed"), F.lit(1)))
+    return bad + _tally(
+        due,
+        valid=by_key(routed.filter(F.col("ROUTE_GROUP") == C.ROUTE_VALID), "CONTA_CONTA"),
+        customers=by_key(store.read("work_customers"), "NM_CONTA"),
+        slips=by_key(store.read("work_barcodes"), "NM_CONTA"),
+        printed=by_key(transactions.filter(F.col("ROUTE_GROUP") == C.ROUTE_PRINTED), "TRANSACAO_CONTA"),
+        routed=by_key(store.read("router_statements"), "CONTA_CONTA"))
+
+
+def load_checks(spark: SparkSession, store: Store, master: DataFrame) -> DataFrame:
+    """One row per check: CHECK_NAME, VIOLATIONS and PASSED; ``master`` is the account master of the load."""
     checks = []
 
-    # Every router row carries one of its router's labels, and the transaction
-    # router holds exactly one row per staged transaction.
-    bad = 0
+    # Every router row carries one of its router's labels, and each router holds
+    # exactly the rows that its input calls for.
+    bad = misrouted_rows(store, master)
     for table, labels in ROUTER_LABELS.items():
         r = store.read(table)
         bad += r.filter(~F.coalesce(F.col("ROUTE_GROUP").isin(labels), F.lit(False))).count()
-    bad += abs(store.read("router_transactions").count() - store.read("work_transactions").count())
-    dedup = store.read("work_accounts").distinct().count()
-    routed_inv = store.read("router_invoices").count()
-    bad += max(0, dedup - routed_inv)
     checks.append(("routes_partition", bad))
 
     detail = store.read("statement_detail")

@@ -60,14 +60,15 @@ def late_files(inputs: Inputs, mark: Mark) -> DataFrame:
 
 
 def feed_freshness(inputs: Inputs, mark: Mark, run_ts: dt.datetime) -> DataFrame:
-    env = _tagged_envelopes(inputs)
     ref, ts = F.col("ingestion_ref_date"), F.col("ingestion_timestamp")
     new = (ref >= F.lit(mark.date)) & (ts > instant(mark.ts)) & (ts <= instant(run_ts))
     late = (ref < F.lit(mark.date)) & (ts > instant(mark.ts))
-    return env.groupBy("FEED").agg(
-        F.max(ref).alias("LAST_REF_DATE"), F.max(ts).alias("LAST_LANDED"),
-        F.count(F.when(new, 1)).alias("ROWS_NEW"),
-        F.count(F.when(late, 1)).alias("ROWS_LATE"))
+    # One ungrouped aggregate per feed: an empty feed has its row too.
+    return reduce(DataFrame.unionByName, [
+        inputs.feed(f).agg(F.max(ref).alias("LAST_REF_DATE"), F.max(ts).alias("LAST_LANDED"),
+                           F.count(F.when(new, 1)).alias("ROWS_NEW"),
+                           F.count(F.when(late, 1)).alias("ROWS_LATE"))
+        .select(F.lit(f).alias("FEED"), "*") for f in FEEDS])
 
 
 def unnamed_source_rows(inputs: Inputs) -> tuple[DataFrame, DataFrame]:

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from cyclebook import config as C
 from cyclebook.config import RunSettings, as_utc
-from cyclebook.operators import controls, incremental, invariants, reports, sketches
+from cyclebook.operators import audits, controls, incremental, invariants, reports, sketches
 from cyclebook.operators.incremental import read_mark
+from cyclebook.operators.staging import stage
 from cyclebook.plans import daily_load
 from cyclebook.plans.daily_load import LoadRun
 from cyclebook.sinks.store import Store
 from cyclebook.session import new_store_dir, prepare
 from cyclebook.sources.contracts import SUMMARY_WITHOUT_LINEAGE
-from cyclebook.sources.feeds import Inputs, load_inputs
+from cyclebook.sources.feeds import Inputs, load_inputs, read_table
 
 
 def open_inputs(spark: SparkSession, base_dir: str, env: str = "prd") -> Inputs:
@@ -249,7 +250,7 @@ def load_invariants(spark, base_dir):
     """Checks one finished daily load must pass."""
     store = _store(spark, "invariants")
     daily_load.run_daily_load(spark, open_inputs(spark, base_dir), store, RunSettings())
-    return invariants.load_checks(spark, store)
+    return invariants.load_checks(spark, store, open_inputs(spark, base_dir).master)
 
 
 # -- reports over one run ------------------------------------------------------------------
@@ -268,6 +269,27 @@ def orphan_transactions(spark, base_dir):
     return reports.orphan_transactions(run.staged("transactions"), run.staged("accounts"))
 
 
+def orphan_cycle_drift(spark, base_dir):
+    """Orphans of this run and of the supplement files, with the cut-off they may belong to."""
+    run = open_run(spark, base_dir)
+    late = stage(read_table(spark, base_dir, "supplement_transactions"), "transactions", run.mark, run.run_ts)
+    return audits.orphan_cycle_drift(run.staged("transactions").unionByName(late), run.staged("accounts"))
+
+
+def detail_reconciliation(spark, base_dir):
+    return audits.detail_reconciliation(open_run(spark, base_dir).routed_statements)
+
+
+def invoice_outcomes(spark, base_dir):
+    run = open_run(spark, base_dir)
+    return audits.invoice_outcomes(run.routed_invoices, run.routed_statements)
+
+
+def summary_history(spark, base_dir):
+    """Rows that earlier loads stored and this run's, each with the time it was replaced."""
+    return audits.summary_history(read_table(spark, base_dir, "summary_log"), open_run(spark, base_dir).summary)
+
+
 def summary_key_collisions(spark, base_dir):
     return reports.summary_key_collisions(open_run(spark, base_dir).summary)
 
@@ -338,6 +360,10 @@ def latest_invoices(spark, base_dir):
     return reports.latest_invoices(open_inputs(spark, base_dir).accounts)
 
 
+def balance_continuity(spark, base_dir):
+    return audits.balance_continuity(latest_invoices(spark, base_dir))
+
+
 def conflicting_customers(spark, base_dir):
     return reports.conflicting_customers(open_inputs(spark, base_dir).customers)
 
