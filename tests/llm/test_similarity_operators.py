@@ -141,3 +141,22 @@ def test_passages_are_found_with_edits(spark):
     assert 0 < found[2].edits <= 4
     clean = decontamination.without_passages(docs, benchmark).select(F.collect_set("doc_id")).first()[0]
     assert set(clean) == {3, 4, 5, 6}
+
+
+def test_edited_lines_are_found_as_by_brute_force(spark):
+    """Made-up lines with up to a fifth of their words replaced, dropped or added."""
+    rng, lines = random.Random(8), []
+    for n in [5, 9, 14, 30, 50, 80, 150] * 12:
+        base = words(rng, n)
+        edited = list(base)
+        for _ in range(n // 5):
+            at = rng.randrange(len(edited))
+            edited[at:at + 1] = rng.choice([words(rng, 1), [], [edited[at], *words(rng, 1)]])
+        lines += [" ".join(base), " ".join(edited)]
+    lines = [line for line in lines if len(line) >= line_dedup.MIN_CHARS]
+    split = [line_dedup.normalised(line) for line in lines]
+    expected = {j for j in range(len(lines)) if any(
+        line_dedup.edit_distance(split[i], split[j]) <= 0.2 * max(len(split[i]), len(split[j])) + 1e-9 for i in range(j))}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert len(expected) > 60
+    assert {r.id for r in line_dedup.repeated_lines(docs).collect()} == expected
