@@ -123,7 +123,7 @@ def test_first_of_similar_lines_stays(spark):
         (4, "", "d"), (None, line, "e"), (5, line, "f"), (5, line, "f")], "doc_id long, text string, line string")
     got = sorted((r.doc_id or 0, r.text, r.lines_removed) for r in line_dedup.drop_repeated_lines(docs).collect()
                  if r.text is not None)
-    assert got == [(0, line, 0), (1, f"{line}\nshort\n", 0), (2, "own line that occurs nowhere else here\nshort", 1),
+    assert got == [(0, line, 0), (1, f"{line}\nshort\n", 0), (2, "own line that occurs nowhere else here", 2),
                    (4, "", 0), (5, "", 1), (5, "", 1)]
 
 
@@ -160,3 +160,10 @@ def test_edited_lines_are_found_as_by_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert len(expected) > 60
     assert {r.id for r in line_dedup.repeated_lines(docs).collect()} == expected
+
+
+def test_exact_copies_leave_nothing_behind(spark):
+    text = "the first line of a document that occurs twice\n\nLes.\n|"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "Les\nLas.")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got[1] == text and got[2].strip() == "" and got[3] == "Las."
