@@ -41,6 +41,8 @@ ASIDE_WORDS = frozenset("ad ads advert advertisement advertising banner breadcru
                         "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related "
                         "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN_TAGS = ("article", "main")
+#: Never an aside, whatever their class says.
+KEPT_TAGS = frozenset(("html", "body", *MAIN_TAGS))
 #: Without a main element: share of the slot text that the main group holds.
 MAIN_SHARE = 0.7
 MERGE_GROUPS = 64
@@ -53,10 +55,12 @@ _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 def _label(tag: str, rest: str) -> str:
     """Tag name, with a mark if the element is no part of the main text, or holds it by its role."""
-    words = {w for m in _MARKS.finditer(rest) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if rest else set()
+    if tag in KEPT_TAGS:
+        return tag
+    words = {w for m in _MARKS.finditer(rest) for w in (m[1] or m[2] or m[3] or "").lower().split()} if rest else set()
     if tag in ASIDE_TAGS or words & ASIDE_WORDS:
         return tag + "!"
-    return "main" if "main" in words and tag in ("div", "section") else tag
+    return "main" if words & {"main", "main-content"} and tag in ("div", "section") else tag
 
 
 def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:

@@ -113,3 +113,11 @@ def test_page_text_without_the_rest_of_the_page(spark):
     for i in range(9):
         assert got[i] == f"Head & tail {i}\nOne two three four\nFive < six, and a good deal more of text {i}"
     assert (got[20], got[21], got[22]) == ("", "", "plain text")
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'><article><p>The text.</p></article></body>",
+    "<body><article class='post comments-open'><p>The text.</p></article><div class='comments'>Nice!</div></body>",
+    "<body><main class='sidebar'><div class='has-sidebar'><p>The text.</p></div></main></body>"])
+def test_classes_that_only_mention_an_aside_keep_the_text(page):
+    assert page_text.main_text(page, None) == "The text."
