@@ -68,12 +68,10 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, id_col: st
     usable = one.filter(F.col("id").isNotNull() & F.col("label").isNotNull() & _usable("vector"))
     classes = scratch.store(usable.groupBy("label", "vector")
                             .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
-    budget = (2 - 2 * threshold) / SUBSPACES + SLACK
-    radius = budget ** 0.5
-    width = SLAB_RADII * radius
     sizes = [r["n"] for r in classes.select(F.size("vector").alias("n")).distinct().collect()]
     rotations = {n: _rotation(n) for n in sizes}
     blocks = {n: [b for b in np.array_split(np.arange(n), SUBSPACES) if len(b)] for n in sizes}
+    budgets = {n: (2 - 2 * threshold) / len(blocks[n]) + SLACK for n in sizes if n > 0}
 
     def slabs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -81,6 +79,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, id_col: st
             for n in np.unique(dims):
                 rows = pdf[dims == n].reset_index(drop=True)
                 turned = _unit(rows["vector"]) @ rotations[n]
+                radius = budgets[n] ** 0.5
+                width = SLAB_RADII * radius
                 for k, block in enumerate(blocks[n]):
                     at = turned[:, block[0]]
                     slab = np.floor(at / width).astype(np.int64)
@@ -98,6 +98,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = THRESHOLD, id_col: st
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("first", ignore_index=True)
         n, block = int(pdf["dims"].iloc[0]), int(pdf["block"].iloc[0])
+        budget = budgets[n]
         unit = _unit(pdf["vector"])
         turned = unit @ rotations[n]
         low, high = sides(pdf["_part"].to_numpy())

@@ -1,5 +1,6 @@
 """Joins and dedup operators against brute force on small made-up rows."""
 
+import math
 import random
 
 import pytest
@@ -167,3 +168,11 @@ def test_exact_copies_leave_nothing_behind(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (3, "Les\nLas.")], "doc_id long, text string")
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[1] == text and got[2].strip() == "" and got[3] == "Las."
+
+
+def test_links_of_two_dimensions_equal_brute_force(spark):
+    angles = [i * 0.19 for i in range(30)]
+    rows = [(i, [math.cos(a), math.sin(a)], 1) for i, a in enumerate(angles)]
+    got = {r.vec_id: r.n_links for r in embedding_dedup.link_embeddings(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), threshold=0.98).collect()}
+    assert got == {i: sum(i != j and math.cos(a - b) >= 0.98 for j, b in enumerate(angles)) for i, a in enumerate(angles)}
