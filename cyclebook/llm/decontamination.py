@@ -197,7 +197,13 @@ def without_passages(documents: DataFrame, benchmark: DataFrame, text_col: str =
 
         return holds_none(F.col(text_col))
 
-    for index in passage_indexes(benchmark):
+    scratch, stored = Scratch(documents.sparkSession, "clean"), None
+    for part, index in enumerate(passage_indexes(benchmark)):
+        if part:  # the result so far is stored, so that its index can go
+            documents, before = scratch.store(documents), stored
+            if before is not None:
+                scratch.drop(before)
+            stored = documents
         documents = documents.filter(clean(index))
     return documents
 

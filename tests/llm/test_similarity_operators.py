@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,13 @@ def test_links_of_two_dimensions_equal_brute_force(spark):
     got = {r.vec_id: r.n_links for r in embedding_dedup.link_embeddings(
         spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), threshold=0.98).collect()}
     assert got == {i: sum(i != j and math.cos(a - b) >= 0.98 for j, b in enumerate(angles)) for i, a in enumerate(angles)}
+
+
+def test_parts_of_a_benchmark_are_searched_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "passage_indexes", partial(decontamination.passage_indexes, part_chars=60))
+    rng = random.Random(4)
+    items = [(i, " ".join(words(rng, 30))) for i in range(6)]
+    docs = spark.createDataFrame([*items, (9, "nothing of the benchmark")], "doc_id long, text string")
+    clean = decontamination.without_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("holds_none(") <= 1
+    assert [r.doc_id for r in clean.collect()] == [9]
