@@ -73,10 +73,11 @@ class LanguageModel:
 
 def fit_language(documents: DataFrame, text_col: str = "text", lang_col: str = "lang",
                  max_rows: int = MAX_ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Fit on about ``max_rows`` texts of each language, chosen by a hash of the text."""
+    """Fit on about ``max_rows`` different texts of each language, chosen by a hash of the text."""
     known = documents.select(F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang")) \
         .filter("_lang is not null and _text is not null")
-    sizes = {r["_lang"]: r["count"] for r in known.groupBy("_lang").count().collect()}
+    known = known.withColumn("_hash", F.xxhash64("_text"))
+    sizes = {r["_lang"]: r["count"] for r in known.select("_lang", "_hash").distinct().groupBy("_lang").count().collect()}
     chosen = F.lit(False)
     for lang, n in sizes.items():
         chosen = chosen | ((F.col("_lang") == lang) & hash_share(F.col("_text"), max_rows, n))
@@ -86,7 +87,7 @@ def fit_language(documents: DataFrame, text_col: str = "text", lang_col: str = "
             pdf = pdf[[has_letter(t) for t in pdf["_text"]]]
             yield pd.DataFrame({"lang": pdf["_lang"], "bits": [np.packbits(presence(t)).tobytes() for t in pdf["_text"]]})
 
-    rows = known.filter(chosen).mapInPandas(pack, "lang string, bits binary").toPandas()
+    rows = known.filter(chosen).dropDuplicates(["_lang", "_hash"]).mapInPandas(pack, "lang string, bits binary").toPandas()
     if rows.empty:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     rows = rows.drop_duplicates().sort_values(["lang", "bits"], ignore_index=True)

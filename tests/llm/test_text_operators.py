@@ -121,3 +121,9 @@ def test_page_text_without_the_rest_of_the_page(spark):
     "<body><main class='sidebar'><div class='has-sidebar'><p>The text.</p></div></main></body>"])
 def test_classes_that_only_mention_an_aside_keep_the_text(page):
     assert page_text.main_text(page, None) == "The text."
+
+
+def test_copies_do_not_crowd_out_the_texts_of_a_language(spark):
+    rows = [("123", "xx")] * 2000 + [(f"some words {i}", "xx") for i in range(5)]
+    model = language.fit_language(spark.createDataFrame(rows, "text string, lang string"), max_rows=50)
+    assert model.languages == ["xx"]
