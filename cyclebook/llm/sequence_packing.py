@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +30,6 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
-import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +42,17 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The vocabulary's own control token; it has the id after the last rank, also where a text spells it out.
 CONTROL_TOKEN = "<|endoftext|>"
 
+MAX_CACHED_WORDS = 600_000
+
 BLOCK_PIECES = 20_000
 ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
 
+#: White space before more of it or the end.
+_SPACES = re.compile(r"\s(?!\S)")
+
 
 @lru_cache(maxsize=2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -55,15 +61,49 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={CONTROL_TOKEN: len(merges)})
 
 
+class WordwiseEncoder:
+    """Token ids of texts, with those of words kept for the next text.
+
+    A text whose white space stands alone is cut before every space and line break:
+    no pre-token spans such a place.  Others are encoded as a whole.
+    """
+
+    def __init__(self, ranks: bytes):
+        self._bpe = encoding(ranks)
+        self._known: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> bytes:
+        return self._bpe.encode_to_numpy(text, allowed_special="all").tobytes()
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        if not text or _SPACES.search(text):
+            return np.frombuffer(self._encode(text or ""), "<u4")
+        first, *words = text.replace("\n", " \n").split(" ")
+        found = list(map(self._known.get, words))
+        if None in found:
+            if len(self._known) > MAX_CACHED_WORDS:
+                self._known = {}
+            for word in words:
+                if word not in self._known:
+                    self._known[word] = self._encode(word if word[0] == "\n" else " " + word)
+            found = map(self._known.__getitem__, words)
+        return np.frombuffer(b"".join([self._encode(first), *found]), "<u4")
+
+
+@lru_cache(maxsize=2)
+def wordwise_encoder(ranks: bytes) -> WordwiseEncoder:
+    return WordwiseEncoder(ranks)
+
+
 def encoded_pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_id: int = END_ID,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, piece, start (ids of the document before it), length and ids of every piece."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = encoding(ranks)
+        encode = wordwise_encoder(ranks)
         for pdf in batches:
             out = []
             for doc, text in zip(pdf["doc"], pdf["text"]):
-                ids = np.append(bpe.encode_to_numpy(text or "", allowed_special="all"), end_id).astype(np.int32)
+                ids = np.append(encode(text), end_id).astype(np.int32)
                 first = len(ids) if len(ids) <= capacity else len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]
                 out += [(doc, i, a, b - a, ids[a:b]) for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
@@ -222,15 +262,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_
         left, deal = before.select("key", "length"), deal + 1
 
 
+def placed_pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_id: int = END_ID,
+                  id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The stored pieces of all documents, each with a unique ``key``, and the place of every key."""
+    # Stored, so that the keys are the same for every later reader.
+    pieces = Scratch(documents.sparkSession, "pieces").store(
+        encoded_pieces(documents, ranks, capacity, end_id, id_col, text_col).withColumn("key", F.monotonically_increasing_id()))
+    return pieces, pack(pieces.select("key", "length"), capacity)
+
+
 def pack_documents(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_id: int = END_ID,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every piece of every document with its ids and its place: doc_id, piece, start, length, ids, sequence_id, offset."""
-    scratch = Scratch(documents.sparkSession, "pieces")
-    # Stored, so that the keys are the same for every later reader.
-    pieces = scratch.store(encoded_pieces(documents, ranks, capacity, end_id, id_col, text_col)
-                           .withColumn("key", F.monotonically_increasing_id()))
-    return pieces.join(pack(pieces.select("key", "length"), capacity), "key") \
-        .select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    pieces, places = placed_pieces(documents, ranks, capacity, end_id, id_col, text_col)
+    return pieces.join(places, "key").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def crc32_of(ids: Column) -> Column:
@@ -245,6 +290,7 @@ def crc32_of(ids: Column) -> Column:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    packed = pack_documents(read_table(spark, base_dir, "documents"), ranks)
-    return packed.select("doc_id", "piece", "start", "length", crc32_of(F.col("ids")).alias("ids_crc32"),
-                         "sequence_id", "offset")
+    pieces, places = placed_pieces(read_table(spark, base_dir, "documents"), ranks)
+    # Only the checksums of the ids meet their places, not the ids.
+    checked = pieces.select("key", "doc_id", "piece", "start", "length", crc32_of(F.col("ids")).alias("ids_crc32"))
+    return checked.join(places, "key").drop("key")
