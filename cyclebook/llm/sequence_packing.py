@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -42,17 +41,12 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The vocabulary's own control token; it has the id after the last rank, also where a text spells it out.
 CONTROL_TOKEN = "<|endoftext|>"
 
-MAX_CACHED_WORDS = 600_000
-
 BLOCK_PIECES = 20_000
 ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 12
 
-#: White space before more of it or the end.
-_SPACES = re.compile(r"\s(?!\S)")
-
 
 @lru_cache(maxsize=2)
 def encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -61,56 +55,27 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={CONTROL_TOKEN: len(merges)})
 
 
-class WordwiseEncoder:
-    """Token ids of texts, with those of words kept for the next text.
-
-    A text whose white space stands alone is cut before every space and line break:
-    no pre-token spans such a place.  Others are encoded as a whole.
-    """
-
-    def __init__(self, ranks: bytes):
-        self._bpe = encoding(ranks)
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return self._bpe.encode_to_numpy(text, allowed_special="all").tobytes()
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        if not text or _SPACES.search(text):
-            return np.frombuffer(self._encode(text or ""), "<u4")
-        first, *words = text.replace("\n", " \n").split(" ")
-        found = list(map(self._known.get, words))
-        if None in found:
-            if len(self._known) > MAX_CACHED_WORDS:
-                self._known = {}
-            for word in words:
-                if word not in self._known:
-                    self._known[word] = self._encode(word if word[0] == "\n" else " " + word)
-            found = map(self._known.__getitem__, words)
-        return np.frombuffer(b"".join([self._encode(first), *found]), "<u4")
-
-
-@lru_cache(maxsize=2)
-def wordwise_encoder(ranks: bytes) -> WordwiseEncoder:
-    return WordwiseEncoder(ranks)
+def id_type(ranks: bytes) -> str:
+    """Stored form of an id: two bytes if the vocabulary allows, else four."""
+    return "<u2" if encoding(ranks).n_vocab <= 1 << 16 else "<u4"
 
 
 def encoded_pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_id: int = END_ID,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, piece, start (ids of the document before it), length and ids of every piece."""
+    """doc_id, piece, start (ids of the document before it), length and ids (as ``id_type`` tells) of every piece."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = wordwise_encoder(ranks)
+        bpe, kind = encoding(ranks), id_type(ranks)
         for pdf in batches:
             out = []
             for doc, text in zip(pdf["doc"], pdf["text"]):
-                ids = np.append(encode(text), end_id).astype(np.int32)
+                ids = np.append(bpe.encode_to_numpy(text or "", allowed_special="all"), end_id).astype(kind)
                 first = len(ids) if len(ids) <= capacity else len(ids) % capacity or capacity
                 starts = [0, *range(first, len(ids), capacity)]
-                out += [(doc, i, a, b - a, ids[a:b]) for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
+                out += [(doc, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))]
             yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"]).astype({"doc_id": "Int64"})
 
     return documents.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")) \
-        .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids array<int>")
+        .mapInPandas(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -274,15 +239,22 @@ def placed_pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY,
 def pack_documents(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_id: int = END_ID,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every piece of every document with its ids and its place: doc_id, piece, start, length, ids, sequence_id, offset."""
+    @F.pandas_udf("array<int>")
+    def unpacked(rows: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(r, id_type(ranks)).astype(np.int32) for r in rows], dtype=object)
+
     pieces, places = placed_pieces(documents, ranks, capacity, end_id, id_col, text_col)
-    return pieces.join(places, "key").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    return pieces.join(places, "key") \
+        .select("doc_id", "piece", "start", "length", unpacked("ids").alias("ids"), "sequence_id", "offset")
+
 
+def crc32_of(ids: Column, ranks: bytes) -> Column:
+    """CRC-32 of stored ids as little-endian unsigned 32-bit integers."""
+    kind = id_type(ranks)
 
-def crc32_of(ids: Column) -> Column:
-    """CRC-32 of ids as little-endian unsigned 32-bit integers."""
     @F.pandas_udf("long")
     def crc(rows: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(r, "<u4").tobytes()) for r in rows], dtype="int64")
+        return pd.Series([zlib.crc32(np.frombuffer(r, kind).astype("<u4").tobytes()) for r in rows], dtype="int64")
 
     return crc(ids)
 
@@ -292,5 +264,5 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     pieces, places = placed_pieces(read_table(spark, base_dir, "documents"), ranks)
     # Only the checksums of the ids meet their places, not the ids.
-    checked = pieces.select("key", "doc_id", "piece", "start", "length", crc32_of(F.col("ids")).alias("ids_crc32"))
+    checked = pieces.select("key", "doc_id", "piece", "start", "length", crc32_of(F.col("ids"), ranks).alias("ids_crc32"))
     return checked.join(places, "key").drop("key")
