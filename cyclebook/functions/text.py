@@ -57,7 +57,7 @@ def mask_personal(c: Column | str) -> Column:
 
 
 def whole_number(c: Column | str) -> Column:
-    """Digits-only text as a whole number, NULL for empty or non-digit text."""
-    txt = strip_padding(c)
+    """Digits-only text, apart from spaces and tabs around it, as a whole number; else NULL."""
+    txt = F.btrim(_col(c), F.lit(" \t"))
     return F.when(txt.rlike(r"^[0-9]+\z"),
                   txt.try_cast("decimal(38,0)"))

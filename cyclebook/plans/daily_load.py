@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from cyclebook.config import RunSettings, as_utc
 from cyclebook.operators import controls, routing, staging, statements
-from cyclebook.operators.incremental import DEFAULT_MARK, Mark, read_mark
+from cyclebook.operators.incremental import DEFAULT_MARK, Mark, delta_filter, read_mark
 from cyclebook.sinks.store import BATCH, Store
 from cyclebook.sources.contracts import enforce
 from cyclebook.sources.feeds import Inputs
@@ -45,6 +45,10 @@ REJECT_TABLES = ("unknown_accounts", "small_balances", "rejected_transactions",
 SUMMARY_KEY = ["CYCLE_DATE", "ACC_SERNO"]
 FEEDS = ("accounts", "transactions", "customers", "barcodes")
 
+#: One row per finished load: it took the rows landed in (MARK_TS, RUN_TS] with a cut-off from MARK_DATE on.
+LOADS = "loads"
+LOADS_SCHEMA = "MARK_DATE string, MARK_TS timestamp, RUN_TS timestamp"
+
 
 class StoppedBeforeControl(RuntimeError):
     """Raised when a run is told to stop before writing its control totals."""
@@ -119,13 +123,19 @@ class LoadRun:
 
     @property
     def batch(self) -> str:
-        return self.mark.batch_id
+        """A load with an explicit mark never shares its batch with one that starts from the log."""
+        explicit = self.settings.mark_date is not None or self.settings.mark_ts is not None
+        return f"reload_{self.mark.batch_id}" if explicit else self.mark.batch_id
+
+    def new_rows(self, feed: DataFrame) -> DataFrame:
+        """The landed rows that this load takes."""
+        return delta_filter(feed, self.mark, self.run_ts)
 
     # -- work tables ------------------------------------------------------------
     def staged(self, kind: str) -> DataFrame:
         """This run's rows of one feed, stored as the feed's work table."""
         return self._step(f"work_{kind}", lambda: self.store.replace(
-            staging.stage(self.inputs.feed(kind), kind, self.mark, self.run_ts), f"work_{kind}"))
+            staging.stage_rows(self.new_rows(self.inputs.feed(kind)), kind), f"work_{kind}"))
 
     @property
     def routed_invoices(self) -> DataFrame:
@@ -171,7 +181,8 @@ class LoadRun:
     def summary(self) -> DataFrame:
         """This run's summary rows, stored as a work table."""
         return self._step("work_summary", lambda: self.store.replace(
-            statements.statement_summary(self.routed_statements), "work_summary"))
+            statements.statement_summary_from_pairs(self.pairs, routing.transaction_keys(self.printable)),
+            "work_summary"))
 
     # -- outputs ----------------------------------------------------------------
     def reject(self, name: str) -> DataFrame:
@@ -199,11 +210,12 @@ class LoadRun:
 
     def store_detail(self) -> DataFrame:
         """Key this batch's detail above every key stored by other batches; returns it."""
-        stored_max = self.store.max_value(DETAIL, "SERNO", exclude_batch=self.batch)
+        stored_max = self.store.largest(DETAIL, "SERNO", exclude_batch=self.batch)
         detail = statements.statement_detail(self.routed_statements,
                                              statements.key_base(stored_max),
                                              self.settings.range_partitions)
         self.store.write_batch(detail, DETAIL, self.batch)
+        self.store.note_largest(DETAIL, "SERNO", self.batch)
         return self.batch_rows(DETAIL)
 
     @property
@@ -217,8 +229,32 @@ class LoadRun:
                 "work_control_totals")
         return self._step("work_control_totals", compute)
 
+    def store_outputs(self) -> None:
+        """Store every output but the control rows.
+
+        The batch has no record from here on until it is finished.
+        """
+        self.store.write_batch(self.spark.createDataFrame([], LOADS_SCHEMA), LOADS, self.batch)
+        concurrently(*[(lambda kind=kind: self.staged(kind)) for kind in FEEDS])
+        _ = self.routed_statements
+        concurrently(lambda: self.summary, *[(lambda n=n: self.reject(n)) for n in REJECT_TABLES])
+        concurrently(self.store_summary, self.store_detail, lambda: self.totals)
+
+    def record(self) -> None:
+        """Record which landed rows this load took, for backfills to leave out."""
+        took = self.spark.createDataFrame([(self.mark.date, self.mark.ts, self.run_ts)], LOADS_SCHEMA)
+        self.store.write_batch(took, LOADS, self.batch)
+
     def store_totals(self) -> DataFrame:
-        """Upsert this run's control rows into the control log; this moves the mark."""
+        """Upsert this run's control rows into the control log; this moves the mark.
+
+        Call it when every other output is stored: the record of the load and then
+        the control log are the last to be written.
+        """
+        self.record()
+        return self.log_totals()
+
+    def log_totals(self) -> DataFrame:
         seed_control_log(self.store, self.inputs.control_log)
         self.store.upsert(self.totals, CONTROL_LOG, controls.CONTROL_KEY, "DT_TOTALASSUNETL")
         return self.totals
@@ -251,19 +287,15 @@ def run_daily_load(spark: SparkSession, inputs: Inputs, store: Store,
     the one in force before file lineage was added.
     """
     run = LoadRun(spark, inputs, store, settings, summary_contract)
-    _ = run.mark
-    concurrently(*[(lambda kind=kind: run.staged(kind)) for kind in FEEDS])
-    _ = run.routed_statements
-    concurrently(lambda: run.summary, *[(lambda n=n: run.reject(n)) for n in REJECT_TABLES])
-    _, detail, totals = concurrently(run.store_summary, run.store_detail, lambda: run.totals)
-    kstats = detail.agg(F.count(F.lit(1)), F.min("SERNO"), F.max("SERNO")).first()
+    run.store_outputs()
 
     # The control log moves the mark, so it is written only after every other output.
     if stop_before_control:
         raise StoppedBeforeControl(f"stopped before the control write of batch {run.batch}")
     run.store_totals()
+    kstats = run.batch_rows(DETAIL).agg(F.count(F.lit(1)), F.min("SERNO"), F.max("SERNO")).first()
 
-    return LoadResult(mark=run.mark, run_ts=run.run_ts, batch_id=run.batch, control_rows=totals,
+    return LoadResult(mark=run.mark, run_ts=run.run_ts, batch_id=run.batch, control_rows=run.totals,
                       staged_invoices=run.staged("accounts").count(),
                       summary_rows=run.summary.count(),
                       detail_rows=kstats[0], min_key=kstats[1], max_key=kstats[2])

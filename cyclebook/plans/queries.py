@@ -23,7 +23,7 @@ from cyclebook.config import RunSettings, as_utc
 from cyclebook.operators import audits, controls, incremental, invariants, reports, sketches
 from cyclebook.operators.incremental import read_mark
 from cyclebook.operators.staging import stage
-from cyclebook.plans import daily_load
+from cyclebook.plans import backfill, daily_load
 from cyclebook.plans.daily_load import LoadRun
 from cyclebook.sinks.store import Store
 from cyclebook.session import new_store_dir, prepare
@@ -165,8 +165,10 @@ def total_without_transactions(spark, base_dir):
 
 
 def control_totals(spark, base_dir):
-    """This run's control rows, upserted into a copy of the control log."""
-    return open_run(spark, base_dir).store_totals()
+    """This run's control rows, upserted into a copy of the control log once every other output is stored."""
+    run = open_run(spark, base_dir)
+    run.store_outputs()
+    return run.store_totals()
 
 
 # -- stored loads ------------------------------------------------------------------------
@@ -204,6 +206,17 @@ def incremental_catchup(spark, base_dir, run_instants=CATCHUP_RUNS):
               "SUMMARY_ROWS bigint, DETAIL_ROWS bigint, MIN_SERNO bigint, MAX_SERNO bigint")
 
 
+BACKFILL_RUN = dt.datetime(2026, 3, 1, tzinfo=C.UTC)
+
+
+def late_file_backfill(spark, base_dir, run_instants=CATCHUP_RUNS, run_ts: dt.datetime = BACKFILL_RUN):
+    """Three daily loads, then a backfill of what they skipped: rows of each stored table before and after."""
+    inputs, store = open_inputs(spark, base_dir), _store(spark, "backfill")
+    for ts in run_instants:
+        daily_load.run_daily_load(spark, inputs, store, RunSettings(run_ts=ts))
+    return backfill.run_backfill(spark, inputs, store, RunSettings(run_ts=run_ts))
+
+
 def sink_add_columns(spark, base_dir, run_instants=CATCHUP_RUNS[:2]):
     """Summary stored under the contract without file lineage, then upserted with it."""
     inputs = open_inputs(spark, base_dir)

@@ -4,9 +4,8 @@ A ``Store`` is a folder of Parquet tables on shared storage.
 
 * ``replace`` rewrites a work table and returns it read back, which cuts the
   lineage and lets several later steps share one stored result.
-* ``write_batch`` stores one batch in its own ``BATCH_ID`` partition with
-  dynamic partition overwrite, so a retried batch replaces its rows instead
-  of adding them twice.
+* ``write_batch`` stores one batch in its own ``BATCH_ID`` partition, which it
+  overwrites, so a retried batch replaces its rows instead of adding them twice.
 * ``upsert`` replaces stored rows whose key occurs in the new rows (NULLs
   match NULLs) and inserts the rest.  Parquet has no MERGE and a job may not
   overwrite the files it reads, so the merged rows of the affected
@@ -117,19 +116,42 @@ class Store:
                     partition_by: tuple[str, ...] = ()) -> None:
         """Store df as batch ``batch_id``, replacing an earlier attempt of that batch.
 
-        ``partition_by`` adds leading partition columns (such as the cut-off
-        date) so that readers filtering or joining on them prune partitions.
+        The batch's own folder is overwritten, so an attempt without rows leaves
+        none of an earlier one.  ``partition_by`` adds partition columns (such as
+        the cut-off date) so that readers filtering or joining on them prune partitions.
         """
-        out = df.withColumn(BATCH, F.lit(batch_id))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by, BATCH).parquet(self.path(name)))
-        self.widen(name, out.schema)
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*partition_by).parquet(self._batch_path(name, batch_id)))
+        self.widen(name, df.withColumn(BATCH, F.lit(batch_id)).schema)
 
-    def read_batches(self, name: str, exclude: str | None = None) -> DataFrame | None:
+    def _batch_path(self, name: str, batch_id: str) -> str:
+        return os.path.join(self.path(name), f"{BATCH}={batch_id}")
+
+    def batches(self, name: str) -> set[str]:
+        """Ids of the stored batches of a table, complete or not."""
+        if not self.exists(name):
+            return set()
+        fs, p = self._fs(self.path(name))
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return {n.split("=", 1)[1] for n in names if n.startswith(f"{BATCH}=")}
+
+    def read_batches(self, name: str, only: set[str] | None = None) -> DataFrame | None:
         if not self.exists(name):
             return None
         df = self.read(name)
-        return df.filter(F.col(BATCH) != F.lit(exclude)) if exclude is not None else df
+        return df if only is None else df.filter(F.col(BATCH).isin(sorted(only)))
+
+    def note_largest(self, name: str, column: str, batch_id: str) -> None:
+        """Record the largest value of a stored batch, so that ``largest`` need not read it again."""
+        found = self.read_batches(name, {batch_id}).agg(F.max(column).alias(column))
+        self.write_batch(found, f"{name}_largest", batch_id)
+
+    def largest(self, name: str, column: str, exclude_batch: str | None = None):
+        """Largest value over all batches but one: from the records, and from batches without a record."""
+        noted, kept = self.batches(f"{name}_largest"), self.batches(name) - {exclude_batch}
+        parts = [(f"{name}_largest", kept & noted), (name, kept - noted)]
+        found = [self.read_batches(table, ids).agg(F.max(column)).first()[0] for table, ids in parts if ids]
+        return max([v for v in found if v is not None], default=None)
 
     def upsert(self, df: DataFrame, name: str, keys: list[str], partition_col: str) -> None:
         """Replace rows matching df's keys (NULL-safe) and insert the rest.
@@ -170,9 +192,3 @@ class Store:
         """Seed a table with existing rows (for example an earlier control log)."""
         df.write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))
         self._write_schema(name, df.schema)
-
-    def max_value(self, name: str, column: str, exclude_batch: str | None = None):
-        df = self.read_batches(name, exclude_batch)
-        if df is None:
-            return None
-        return df.agg(F.max(column)).first()[0]
