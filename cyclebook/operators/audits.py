@@ -6,10 +6,13 @@ of all transactions is spread over tasks before its rows meet.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclebook import config as C
+from cyclebook.functions.dates import load_time
 from cyclebook.functions.text import strip_padding
 
 #: Leaves room for the differences of three amounts.
@@ -112,3 +115,15 @@ def summary_history(stored: DataFrame, summary: DataFrame) -> DataFrame:
         .select(*[F.col(c).alias(f"_{c}") for c in (*key, "DT_CARGA")], "REPLACED_AT")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*key, "DT_CARGA")]
     return rows.join(loads, same).select(*summary.columns, "REPLACED_AT")
+
+
+def summary_as_of(stored: DataFrame, when: dt.datetime) -> DataFrame:
+    """The summary as it stood at ``when``, from the rows of every load: those of the newest load of their key by then.
+
+    ``when`` is an instant; loads carry the local wall clock.
+    """
+    key = ["CYCLE_DATE", "ACC_SERNO"]
+    before = stored.filter(F.col("DT_CARGA") <= load_time(when))
+    newest = before.groupBy(*key).agg(F.max("DT_CARGA").alias("_newest")).select(*[F.col(c).alias(f"_{c}") for c in key], "_newest")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    return before.join(newest, [*same, F.col("DT_CARGA") == F.col("_newest")], "left_semi")

@@ -39,6 +39,7 @@ LOG = logging.getLogger(__name__)
 
 CONTROL_LOG = "control_log"
 SUMMARY = "statement_summary"
+SUMMARY_LOG = "statement_summary_log"
 DETAIL = "statement_detail"
 REJECT_TABLES = ("unknown_accounts", "small_balances", "rejected_transactions",
                  "invoices_without_transactions")
@@ -200,11 +201,16 @@ class LoadRun:
         return self.store.read(name).filter(F.col(BATCH) == self.batch).drop(BATCH)
 
     def store_summary(self) -> DataFrame:
-        """Upsert this run's summary rows by (CYCLE_DATE, ACC_SERNO); returns them."""
+        """Upsert this run's summary rows by (CYCLE_DATE, ACC_SERNO); returns them.
+
+        The rows of every load also stay in a log of batches, so that the rows that
+        an upsert replaces can still be read (``audits.summary_as_of``).
+        """
         rows = self.summary
         if self.summary_contract is not None:
             rows = enforce(rows.select(*self.summary_contract.fieldNames()), SUMMARY,
                            self.summary_contract)
+        self.store.write_batch(rows, SUMMARY_LOG, self.batch)
         self.store.upsert(rows, SUMMARY, SUMMARY_KEY, "CYCLE_DATE")
         return self.summary
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from cyclebook import config as C
 from cyclebook.config import RunSettings, as_utc
-from cyclebook.operators import audits, controls, incremental, invariants, reports, sketches
+from cyclebook.operators import (audits, cards, controls, documents, files, incremental, invariants, reports, routing,
+                                 serials, sketches)
 from cyclebook.operators.incremental import read_mark
-from cyclebook.operators.staging import stage
+from cyclebook.operators.staging import stage, stage_rows
 from cyclebook.plans import backfill, daily_load
 from cyclebook.plans.daily_load import LoadRun
 from cyclebook.sinks.store import Store
@@ -206,6 +207,14 @@ def incremental_catchup(spark, base_dir, run_instants=CATCHUP_RUNS):
               "SUMMARY_ROWS bigint, DETAIL_ROWS bigint, MIN_SERNO bigint, MAX_SERNO bigint")
 
 
+def summary_as_of(spark, base_dir, run_instants=CATCHUP_RUNS, when: dt.datetime = CATCHUP_RUNS[1]):
+    """The stored summary as it stood at ``when``, after later loads have replaced some of its rows."""
+    inputs, store = open_inputs(spark, base_dir), _store(spark, "versions")
+    for ts in run_instants:
+        daily_load.run_daily_load(spark, inputs, store, RunSettings(run_ts=ts))
+    return audits.summary_as_of(daily_load.stored_output(store, daily_load.SUMMARY_LOG), when)
+
+
 BACKFILL_RUN = dt.datetime(2026, 3, 1, tzinfo=C.UTC)
 
 
@@ -311,6 +320,43 @@ def billing_window_violations(spark, base_dir):
     return reports.billing_window_violations(open_run(spark, base_dir).routed_statements)
 
 
+def statement_documents(spark, base_dir):
+    """Current statement of every account and cycle with its printed transactions, free of copies from resent files."""
+    run = open_run(spark, base_dir)
+    landed = {kind: run.new_rows(run.inputs.feed(kind)) for kind in daily_load.FEEDS}
+    newest = run.store.replace(documents.newest_files(landed["accounts"]), "newest_files")
+    staged = {kind: stage_rows(documents.rows_of_newest_file(feed, newest), kind) for kind, feed in landed.items()}
+    valid = routing.valid_invoices(routing.route_invoices(staged["accounts"], run.inputs.master, run.run_ts))
+    printable = routing.printable_transactions(routing.route_transactions(staged["transactions"]))
+    pairs = routing.statement_pairs(valid, staged["customers"], staged["barcodes"])
+    return documents.statement_documents(pairs, printable)
+
+
+# -- card postings and account history --------------------------------------------------------
+def reversal_matches(spark, base_dir):
+    prepare(spark)
+    return cards.reversal_matches(read_table(spark, base_dir, "card_postings"))
+
+
+def instalment_chains(spark, base_dir):
+    prepare(spark)
+    return cards.instalment_chains(read_table(spark, base_dir, "card_postings"))
+
+
+def card_lineage(spark, base_dir):
+    prepare(spark)
+    return cards.card_lineage(read_table(spark, base_dir, "card_postings"), _store(spark, "cards").replace)
+
+
+def difference_explained(spark, base_dir):
+    prepare(spark)
+    return cards.difference_explained(read_table(spark, base_dir, "card_postings"), read_table(spark, base_dir, "card_totals"))
+
+
+def serial_at_cutoff(spark, base_dir):
+    return serials.serial_at_cutoff(open_inputs(spark, base_dir).accounts, read_table(spark, base_dir, "account_history"))
+
+
 # -- feed reports ----------------------------------------------------------------------------
 def late_files(spark, base_dir):
     inputs = open_inputs(spark, base_dir)
@@ -339,6 +385,11 @@ def file_identity(spark, base_dir):
     return reports.file_identity(open_inputs(spark, base_dir))
 
 
+def file_overlap(spark, base_dir):
+    inputs = open_inputs(spark, base_dir)
+    return files.file_overlap({kind: inputs.feed(kind) for kind in daily_load.FEEDS})
+
+
 def unlogged_cutoffs(spark, base_dir):
     inputs = open_inputs(spark, base_dir)
     return reports.unlogged_cutoffs(inputs.accounts, inputs.control_log)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclebook import config as C
 from cyclebook.config import RunSettings
+from cyclebook.operators.audits import summary_as_of
 from cyclebook.plans import backfill, daily_load
 from cyclebook.plans.daily_load import FEEDS, run_daily_load
 from cyclebook.session import new_store_dir
@@ -79,3 +80,17 @@ def test_largest_reads_batches_without_a_record(spark):
         store.write_batch(spark.range(top + 1), "t", name)
     store.note_largest("t", "id", "a")
     assert store.largest("t", "id") == 9 and store.largest("t", "id", exclude_batch="b") == 8
+
+
+def test_summary_as_of_equals_the_loads_up_to_then(spark, small):
+    # Loads of the same cut-offs: the second replaces rows of the first.
+    inputs, store, then = load_inputs(spark, small), Store(spark, new_store_dir(spark, "versions")), []
+    for day in (1, 2, 3):
+        settings = RunSettings(run_ts=dt.datetime(2025, 12, day, tzinfo=C.UTC), mark_date=f"2025{6 + 2 * day:02}01")
+        run_daily_load(spark, inputs, store, settings)
+        then.append((settings.run_ts, bag(store.read("statement_summary").collect())))
+    log = daily_load.stored_output(store, daily_load.SUMMARY_LOG)
+    assert log.count() > sum(then[-1][1].values())
+    for when, rows in then:
+        assert bag(summary_as_of(log, when + dt.timedelta(hours=5)).collect()) == rows
+    assert summary_as_of(log, then[0][0] - dt.timedelta(seconds=1)).count() == 0
