@@ -127,3 +127,24 @@ def test_copies_do_not_crowd_out_the_texts_of_a_language(spark):
     rows = [("123", "xx")] * 2000 + [(f"some words {i}", "xx") for i in range(5)]
     model = language.fit_language(spark.createDataFrame(rows, "text string, lang string"), max_rows=50)
     assert model.languages == ["xx"]
+
+
+LAYOUTS = {  # made-up pages; {i} differs from page to page
+    "menu": "<body><article><header><ul><li>Home</li><li>About</li></ul></header><h1>Title {i}</h1><p>{text}</p></article></body>",
+    "comments": "<body><article><h1>Title {i}</h1><p>{text}</p><div class='comment-list'><p>Nice, says {i}</p></div></article></body>",
+    "sidebar": "<body><div class='content'><h1>Title {i}</h1><p>{text}</p></div><div class='site-sidebar'><p>Also read {i}</p></div></body>",
+    "cookies": "<body><main><div class='cookie-banner'><p>We use cookies</p></div><h1>Title {i}</h1><p>{text}</p></main></body>",
+    "plain": "<body><div>My site</div><div><h1>Title {i}</h1><p>{text}</p></div><div><p>All rights reserved</p></div></body>",
+    "wrapped": "<body class='right-sidebar'><div class='has-sidebar'><h1>Title {i}</h1><p>{text}</p></div></body>",
+}
+
+
+def test_page_text_of_hosts_with_other_layouts(spark):
+    texts = [f"Story {i} tells of {'a long way home and ' * (i + 2)}rest." for i in range(4)]
+    rows = [(f"http://{host}.example/{i}", layout.format(i=i, text=text))
+            for host, layout in LAYOUTS.items() for i, text in enumerate(texts)]
+    pages = spark.createDataFrame([(*r, "own", "own") for r in rows], "url string, html string, _host string, _place string")
+    for r in page_text.extract_text(pages).collect():
+        i = int(r.url[-1])
+        assert r._host == r._place == "own"
+        assert r.text == f"Title {i}\n{texts[i]}", r.url
