@@ -187,3 +187,16 @@ def test_parts_of_a_benchmark_are_searched_one_at_a_time(spark, monkeypatch):
     clean = decontamination.without_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert clean._jdf.queryExecution().optimizedPlan().toString().count("holds_none(") <= 1
     assert [r.doc_id for r in clean.collect()] == [9]
+
+
+def test_rows_of_one_id_keep_the_lines_that_occur_nowhere_else(spark):
+    # Made-up texts; the table has columns of its own named like the operator's.
+    first = "a line that both of the texts hold here\nthis one is only in the first of the two"
+    second = "something else altogether stands at the top\na line that both of the texts hold here\nand an end that no other text has at all"
+    rows = [(1, first, 7, "x"), (1, second, 8, "y"), (1, second, 8, "y"), (2, None, None, None)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, id int, lines string"))
+    assert got.columns == ["doc_id", "text", "id", "lines", "lines_removed"]
+    texts = sorted((r.text or "", r.id or 0, r.lines_removed) for r in got.collect())
+    shared = "a line that both of the texts hold here\n"
+    without = [(first.replace(shared, ""), 7, 1), *[(second, 8, 0)] * 2], [(first, 7, 0), *[(second.replace(shared, ""), 8, 1)] * 2]
+    assert texts in [sorted([("", 0, 0), *rows]) for rows in without]
