@@ -30,8 +30,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by shared word n-grams, keep the one with the smallest doc_id."""
+    """Of documents linked by shared word n-grams, keep the one with the smallest doc_id; of repeated rows, one."""
     small_batches(spark)
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        once = docs.join(repeated, "doc_id", "left_semi").select(docs.columns).distinct()
+        docs = docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
     copies = ngram_join.link_documents(docs).filter("doc_id <> class_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
