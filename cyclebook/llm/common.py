@@ -49,6 +49,14 @@ class Scratch:
             conf = self.spark.sparkContext._jsc.hadoopConfiguration()
             target.getFileSystem(conf).delete(target, True)
 
+    def release_shuffles(self) -> None:
+        """Free the disk that the shuffles of tables stored so far still take.
+
+        Spark deletes a shuffle's files only when the driver's JVM finds it unused,
+        which it may not look for as long as it has memory.
+        """
+        self.spark.sparkContext._jvm.System.gc()
+
 
 def hash_share(key: Column, wanted: int, available: int) -> Column:
     """True for about ``wanted`` of ``available`` rows, chosen by a hash of ``key``."""
