@@ -127,3 +127,18 @@ def summary_as_of(stored: DataFrame, when: dt.datetime) -> DataFrame:
     newest = before.groupBy(*key).agg(F.max("DT_CARGA").alias("_newest")).select(*[F.col(c).alias(f"_{c}") for c in key], "_newest")
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
     return before.join(newest, [*same, F.col("DT_CARGA") == F.col("_newest")], "left_semi")
+
+
+def summary_changes(history: DataFrame) -> DataFrame:
+    """Rows that each load deleted from and inserted into the stored summary, from ``summary_history``.
+
+    Load time and file name do not count as content: a row that a load stores again
+    unchanged cancels itself out.  Applied in order of LOAD_TS, deletes first, the
+    changes keep a copy of the summary in step with it.
+    """
+    content = [c for c in history.columns if c not in ("DT_CARGA", "NM_ARQORI", "REPLACED_AT")]
+    stored = history.select(F.col("DT_CARGA").alias("LOAD_TS"), *content, F.lit(1).alias("_n"))
+    replaced = history.filter("REPLACED_AT is not null").select(F.col("REPLACED_AT").alias("LOAD_TS"), *content, F.lit(-1).alias("_n"))
+    net = stored.unionByName(replaced).groupBy("LOAD_TS", *content).agg(F.sum("_n").alias("_n")).filter("_n <> 0")
+    return net.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.abs("_n")))) \
+        .select("LOAD_TS", F.when(F.col("_n") > 0, "INSERT").otherwise("DELETE").alias("OPERATION"), *content)

@@ -84,6 +84,11 @@ def route_distinct_invoices(deduped: DataFrame, master: DataFrame, loaded_at: F.
         F.col("NOME_ARQUIVO_RESUMIDO").alias("NOME_ARQUIVO"),
         F.col("PRODUTO"), F.col("EMPRESA"),
     )
+    return route_with_master(invoices, master)
+
+
+def route_with_master(invoices: DataFrame, master: DataFrame) -> DataFrame:
+    """Look up each invoice's account serials in a master and label it with its route."""
     serials = current_serials(master)
     joined = invoices.join(serials, invoices["CONTA_CONTA"] == serials["COD_CONTA"], "left")
     routed = joined.withColumn(

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from cyclebook.config import RunSettings
 from cyclebook.functions.dates import instant
-from cyclebook.operators.incremental import Mark, delta_filter, from_micros
-from cyclebook.plans.daily_load import (CONTROL_LOG, DETAIL, LOADS, REJECT_TABLES, SUMMARY, LoadRun, StoppedBeforeControl)
+from cyclebook.operators.incremental import Mark, delta_filter
+from cyclebook.plans.daily_load import (CONTROL_LOG, DETAIL, LOADS, REJECT_TABLES, SUMMARY, LoadRun, StoppedBeforeControl,
+                                        finished_loads)
 from cyclebook.sinks.store import BATCH, Store
 from cyclebook.sources.feeds import Inputs
 
@@ -30,18 +31,14 @@ class BackfillRun(LoadRun):
 
     def __init__(self, spark: SparkSession, inputs: Inputs, store: Store, settings: RunSettings):
         super().__init__(spark, inputs, store, settings)
-        # As numbers: timestamps would reach Python in the driver's own time zone.
-        rows = store.read(LOADS).select(BATCH, "MARK_DATE", F.unix_micros("MARK_TS"), F.unix_micros("RUN_TS")).collect() \
-            if store.exists(LOADS) else []
-        recorded = {r[BATCH] for r in rows}
-        if not recorded:
-            raise RuntimeError("the store has no recorded load: run a daily load first")
+        finished = finished_loads(store)
+        recorded = {batch for batch, _, _ in finished}
         # A retry finds the same finished backfills, so it gets the same id and replaces the failed attempt.
         self._batch = f"backfill_{sum(b.startswith('backfill_') for b in recorded):06d}"
         unfinished = store.batches(LOADS) - recorded - {self._batch}
         if unfinished:
             raise RuntimeError(f"unfinished loads {sorted(unfinished)}: run them again before a backfill")
-        loads = sorted(((Mark(date, from_micros(start)), from_micros(end)) for _, date, start, end in rows), key=lambda x: x[1])
+        loads = sorted(((mark, end) for _, mark, end in finished), key=lambda x: x[1])
         # An earlier backfill covered everything up to its end.
         whole = [end for mark, end in loads if mark.date == ANY_CUTOFF]
         self._since = max(whole, default=min(mark.ts for mark, _ in loads))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from cyclebook.config import RunSettings, as_utc
 from cyclebook.operators import controls, routing, staging, statements
-from cyclebook.operators.incremental import DEFAULT_MARK, Mark, delta_filter, read_mark
+from cyclebook.operators.incremental import DEFAULT_MARK, Mark, delta_filter, from_micros, read_mark
 from cyclebook.sinks.store import BATCH, Store
 from cyclebook.sources.contracts import enforce
 from cyclebook.sources.feeds import Inputs
@@ -51,6 +51,16 @@ LOADS = "loads"
 LOADS_SCHEMA = "MARK_DATE string, MARK_TS timestamp, RUN_TS timestamp"
 
 
+def finished_loads(store: Store) -> list[tuple[str, Mark, dt.datetime]]:
+    """Batch, mark and run instant of every finished load of a store; at least one."""
+    # As numbers: timestamps would reach Python in the driver's own time zone.
+    rows = store.read(LOADS).select(BATCH, "MARK_DATE", F.unix_micros("MARK_TS"), F.unix_micros("RUN_TS")).collect() \
+        if store.exists(LOADS) else []
+    if not rows:
+        raise RuntimeError("the store has no recorded load: run a daily load first")
+    return [(batch, Mark(date, from_micros(start)), from_micros(end)) for batch, date, start, end in rows]
+
+
 class StoppedBeforeControl(RuntimeError):
     """Raised when a run is told to stop before writing its control totals."""
 

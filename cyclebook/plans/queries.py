@@ -24,7 +24,7 @@ from cyclebook.operators import (audits, cards, controls, documents, files, incr
                                  serials, sketches)
 from cyclebook.operators.incremental import read_mark
 from cyclebook.operators.staging import stage, stage_rows
-from cyclebook.plans import backfill, daily_load
+from cyclebook.plans import backfill, corrections, daily_load, erasure
 from cyclebook.plans.daily_load import LoadRun
 from cyclebook.sinks.store import Store
 from cyclebook.session import new_store_dir, prepare
@@ -226,6 +226,31 @@ def late_file_backfill(spark, base_dir, run_instants=CATCHUP_RUNS, run_ts: dt.da
     return backfill.run_backfill(spark, inputs, store, RunSettings(run_ts=run_ts))
 
 
+def _finished_run(spark, base_dir: str, label: str) -> LoadRun:
+    run = open_run(spark, base_dir, label=label)
+    run.store_outputs()
+    run.store_totals()
+    return run
+
+
+def supplement_load(spark, base_dir):
+    """A daily load, then the transactions sent after their statement files: what each statement gains."""
+    run = _finished_run(spark, base_dir, "supplement")
+    return corrections.load_supplements(spark, run.store, read_table(spark, base_dir, "supplement_transactions"))
+
+
+def reject_recovery(spark, base_dir):
+    """A daily load, then its unknown accounts again with a later copy of the master: what became of each reject."""
+    run = _finished_run(spark, base_dir, "recovery")
+    return corrections.recover_rejects(spark, run.store, read_table(spark, base_dir, "account_history"))
+
+
+def personal_data_erasure(spark, base_dir):
+    """A daily load, then the erasure of everyone who asked for it: rows kept and erased in each output."""
+    run = _finished_run(spark, base_dir, "erasure")
+    return erasure.erase_personal_data(spark, run.store, run.inputs.customers, read_table(spark, base_dir, "erasure_requests"))
+
+
 def sink_add_columns(spark, base_dir, run_instants=CATCHUP_RUNS[:2]):
     """Summary stored under the contract without file lineage, then upserted with it."""
     inputs = open_inputs(spark, base_dir)
@@ -312,6 +337,11 @@ def summary_history(spark, base_dir):
     return audits.summary_history(read_table(spark, base_dir, "summary_log"), open_run(spark, base_dir).summary)
 
 
+def statement_change_feed(spark, base_dir):
+    """Rows that each load deleted from and inserted into the stored summary."""
+    return audits.summary_changes(summary_history(spark, base_dir))
+
+
 def summary_key_collisions(spark, base_dir):
     return reports.summary_key_collisions(open_run(spark, base_dir).summary)
 

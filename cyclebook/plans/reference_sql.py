@@ -2,7 +2,7 @@
 
 The statements read the landing tables as views named after them
 (statement_accounts, statement_transactions, statement_customers,
-statement_barcodes, account_master, control_log) and restate each job's
+statement_barcodes, account_master, control_log and others) and restate each job's
 rules independently of the Spark code, at the default run instant.  Tests
 run both and compare the results as multisets.  Jobs whose result is open
 (tie order of detail keys, approximations, stored multi-run state) have no
@@ -551,6 +551,91 @@ def _profile_sql() -> str:
 FEED_QUALITY_PROFILE_SQL = _profile_sql()
 
 # Jobs stated above, by job name.
+# -- corrections to a finished load -------------------------------------------------
+# Printable transactions of the supplement files, joined to the run's statement pairs.
+SUPPLEMENT_LOAD_SQL = _with(f"""
+  SELECT p.CONTA_CONTA AS CONTA, p.DATA_CORTE, coalesce(b.n, 0) AS ROWS_BEFORE, count(*) AS ROWS_ADDED,
+         CAST(coalesce(sum(t.amt), 0) AS DECIMAL(38,9)) AS AMOUNT_ADDED, b.n IS NULL AS RECOVERED
+  FROM statement_pairs p
+  JOIN (SELECT trim(nm_conta, {WS}) AS acct, ingestion_ref_date AS cut, desc_transacao AS description,
+               CASE WHEN sinal_vlr_transacao = 'D' THEN vlr_transacao_original
+                    ELSE -vlr_transacao_original END AS amt
+        FROM supplement_transactions, mark
+        WHERE ingestion_ref_date >= mark_date AND ingestion_timestamp > mark_ts
+          AND ingestion_timestamp <= {RUN_TS}) t
+    ON t.acct = p.CONTA_CONTA AND t.cut = p.DATA_CORTE
+   AND (t.amt <> 0 OR starts_with(t.description, 'Isenção Parcela Anuidade'))
+  LEFT JOIN (SELECT CONTA_CONTA, DATA_CORTE, count(*) AS n FROM route_statements
+             WHERE ROUTE_GROUP = 'RESUMIDO_DETALHE' GROUP BY ALL) b
+    ON b.CONTA_CONTA = p.CONTA_CONTA AND b.DATA_CORTE = p.DATA_CORTE
+  GROUP BY p.CONTA_CONTA, p.DATA_CORTE, b.n""")
+
+# Rejects of unknown accounts, looked up in the later master and taken as far as they get.
+REJECT_RECOVERY_SQL = _with("""
+  SELECT r.CONTA_CONTA AS CONTA, r.DATA_CORTE, count(DISTINCT r.id) AS REJECT_ROWS,
+         CASE WHEN bool_or(r.valid AND c.acct IS NOT NULL AND b.acct IS NOT NULL AND t.n > 0) THEN 'RESUMIDO_DETALHE'
+              WHEN bool_or(r.valid AND c.acct IS NOT NULL AND b.acct IS NOT NULL) THEN 'REJEITADO'
+              WHEN bool_or(r.valid) THEN 'TOTAL_FATURAS_VALIDAS_CARREGAR'
+              WHEN bool_or(r.serial IS NULL) THEN 'CONTA_NAO_CADASTRO_ODS'
+              ELSE 'TOTAL_FATURAS_ARQUIVOS' END AS OUTCOME,
+         count(DISTINCT CASE WHEN r.valid AND c.acct IS NOT NULL AND b.acct IS NOT NULL AND t.n > 0
+                             THEN (r.content, r.serial, c.NO_CPF, b.LINHA) END) AS SUMMARY_ROWS,
+         CAST(coalesce(sum(CASE WHEN r.valid AND c.acct IS NOT NULL AND b.acct IS NOT NULL THEN t.n END), 0) AS BIGINT)
+           AS DETAIL_ROWS
+  FROM (SELECT i.*, h.serial, h.serial IS NOT NULL AND (i.CONTA_CLOSING_BALANCE > 2.48 OR i.CONTA_CLOSING_BALANCE < 0.01) AS valid
+        FROM (SELECT u.*, u AS content, row_number() OVER () AS id FROM route_invoices u
+              WHERE ROUTE_GROUP = 'CONTA_NAO_CADASTRO_ODS') i
+        LEFT JOIN (SELECT DISTINCT cod_conta, TRY_CAST(cod_conta_origem AS DECIMAL(38,9)) AS serial
+                   FROM account_history WHERE tmp_fim_validade IS NULL) h ON h.cod_conta = i.CONTA_CONTA) r
+  LEFT JOIN customer_keys c ON c.acct = r.CONTA_CONTA AND c.cut = r.DATA_CORTE
+  LEFT JOIN barcode_keys b ON b.acct = r.CONTA_CONTA AND b.cut = r.DATA_CORTE
+  LEFT JOIN (SELECT TRANSACAO_CONTA, DATA_CORTE, count(*) AS n FROM printable_transactions GROUP BY ALL) t
+    ON t.TRANSACAO_CONTA = r.CONTA_CONTA AND t.DATA_CORTE = r.DATA_CORTE
+  GROUP BY r.CONTA_CONTA, r.DATA_CORTE""")
+
+# Rows stored in each output of a load, and those of accounts linked to a requested tax id.
+_ERASED_OUTPUTS = {
+    "statement_summary": "SELECT CONTA AS acct FROM statement_summary",
+    "statement_detail": "SELECT CONTA_CONTA AS acct FROM route_statements WHERE ROUTE_GROUP = 'RESUMIDO_DETALHE'",
+    "unknown_accounts": "SELECT CONTA_CONTA AS acct FROM route_invoices WHERE ROUTE_GROUP = 'CONTA_NAO_CADASTRO_ODS'",
+    "small_balances": "SELECT CONTA_CONTA AS acct FROM route_invoices WHERE ROUTE_GROUP = 'SALDO_FATURA_001_248'",
+    "rejected_transactions":
+        "SELECT TRANSACAO_CONTA AS acct FROM route_transactions WHERE ROUTE_GROUP = 'TRANSACAO_REJEITADA_VALOR_ZERADO'",
+    "invoices_without_transactions": "SELECT CONTA_CONTA AS acct FROM route_statements WHERE ROUTE_GROUP = 'REJEITADO'",
+}
+PERSONAL_DATA_ERASURE_SQL = _with("\nUNION ALL\n".join(f"""
+  SELECT '{table}' AS TABLE_NAME, count(*) AS ROW_COUNT, count(*) FILTER (acct IN (
+           SELECT trim(nm_conta, {WS}) FROM statement_customers
+           WHERE nm_conta IS NOT NULL AND regexp_replace(no_cpf, '[^0-9]', '', 'g') IN (
+             SELECT regexp_replace(no_cpf, '[^0-9]', '', 'g') FROM erasure_requests
+             WHERE regexp_replace(no_cpf, '[^0-9]', '', 'g') <> ''))) AS ERASED_ROWS
+  FROM ({rows})""" for table, rows in _ERASED_OUTPUTS.items()))
+
+# The stored summary just before and just after each load, compared row by row.
+_CHANGE_CONTENT = ("CYCLE_DATE, CPF, CONTA, SERNO, ACC_SERNO, BILLING_DATE_INI, BILLING_DATE_FIM, TOTAL_CREDITS, TOTAL_DEBITS, "
+                   "TOTAL_PAYMETNS, OPENING_BALANCE, CLOSING_BALANCE, MINDUEAMOUNT, INSTALMENT_AMT, CD_BARRAFATURA, "
+                   "NM_PRODFAT, ID_EMPRS")
+STATEMENT_CHANGE_FEED_SQL = _with(f"""
+, stored AS (
+  SELECT {_CHANGE_CONTENT}, DT_CARGA FROM summary_log
+  UNION ALL SELECT {_CHANGE_CONTENT}, DT_CARGA FROM statement_summary
+),
+versions AS (
+  SELECT s.*, (SELECT min(k.DT_CARGA) FROM stored k WHERE k.DT_CARGA > s.DT_CARGA
+                 AND k.CYCLE_DATE IS NOT DISTINCT FROM s.CYCLE_DATE
+                 AND k.ACC_SERNO IS NOT DISTINCT FROM s.ACC_SERNO) AS gone
+  FROM stored s
+),
+compared AS (
+  SELECT LOAD_TS, {_CHANGE_CONTENT},
+         count(*) FILTER (DT_CARGA <= LOAD_TS AND (gone IS NULL OR gone > LOAD_TS))
+         - count(*) FILTER (DT_CARGA < LOAD_TS AND (gone IS NULL OR gone >= LOAD_TS)) AS n
+  FROM versions CROSS JOIN (SELECT DISTINCT DT_CARGA AS LOAD_TS FROM stored) GROUP BY ALL
+)
+SELECT LOAD_TS, OPERATION, {_CHANGE_CONTENT}
+FROM (SELECT *, CASE WHEN n > 0 THEN 'INSERT' ELSE 'DELETE' END AS OPERATION, unnest(range(abs(n))) AS i FROM compared)""")
+
+
 REFERENCE_SQL: dict[str, str] = {
     "stage_accounts": STAGE_ACCOUNTS_SQL,
     "stage_transactions": STAGE_TRANSACTIONS_SQL,
@@ -601,4 +686,8 @@ REFERENCE_SQL: dict[str, str] = {
     "pii_mask": PII_MASK_SQL,
     "source_scan": SOURCE_SCAN_SQL,
     "feed_quality_profile": FEED_QUALITY_PROFILE_SQL,
+    "supplement_load": SUPPLEMENT_LOAD_SQL,
+    "reject_recovery": REJECT_RECOVERY_SQL,
+    "personal_data_erasure": PERSONAL_DATA_ERASURE_SQL,
+    "statement_change_feed": STATEMENT_CHANGE_FEED_SQL,
 }

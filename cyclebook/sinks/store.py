@@ -22,6 +22,8 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,6 +190,41 @@ class Store:
          .partitionBy(partition_col).parquet(self.path(name)))
         self._remove_own(staging)
 
+    def partition_columns(self, name: str) -> list[str]:
+        """Columns that split the table into folders, outermost first."""
+        fs, p = self._fs(self.path(name))
+        found = []
+        while True:
+            inner = next((s.getPath() for s in fs.listStatus(p) if "=" in s.getPath().getName() and s.isDirectory()), None)
+            if inner is None:
+                return found
+            found.append(inner.getName().split("=", 1)[0])
+            p = inner
+
+    def tables(self) -> list[str]:
+        fs, p = self._fs(self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        return sorted(n for n in names if self.exists(n))
+
+    @contextmanager
+    def scratch(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> Iterator[DataFrame]:
+        """df stored and read back for the length of a block, then deleted."""
+        path = os.path.join(self.root, "_staging", f"{label}-{uuid.uuid4().hex}")
+        try:
+            df.write.partitionBy(*(partition_by or [])).parquet(path)
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            self._remove_own(path)
+
+    def overwrite(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
+        """Replace the partitions that df holds, or the whole table if it has none; df may read the table itself."""
+        schema = self.schema(name)
+        balanced = (lambda rows: rows.hint("rebalance", *partition_by)) if partition_by else (lambda rows: rows)
+        with self.scratch(balanced(df), name, partition_by) as staged:
+            (balanced(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*partition_by).parquet(self.path(name)))
+        self._write_schema(name, schema)
+
     def init_from(self, df: DataFrame, name: str, partition_col: str) -> None:
         """Seed a table with existing rows (for example an earlier control log)."""
         df.write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))

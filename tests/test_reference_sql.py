@@ -10,7 +10,8 @@ from cyclebook.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import bag
 
 TABLES = ("statement_accounts", "statement_transactions", "statement_customers",
-          "statement_barcodes", "account_master", "control_log")
+          "statement_barcodes", "account_master", "control_log", "supplement_transactions",
+          "account_history", "erasure_requests", "summary_log")
 
 
 def duck(base: str):
