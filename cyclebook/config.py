@@ -98,7 +98,6 @@ class RunSettings:
     mark_ts: dt.datetime | None = None
     env: str = "prd"
     range_partitions: int | None = None
-    hot_key_support: float = 0.01
     rows_per_salt: int = 2_000_000
     extra: dict = field(default_factory=dict)
 

@@ -2,10 +2,9 @@
 
 One corporate account can hold a large share of all transactions, so a plain
 hash join on the account sends that share to a single task.  ``salted_join``
-finds the heavy keys with Spark's one-pass frequent-items sketch (at most
-1/support candidates, so the list has a proven size bound), counts those
-candidates exactly, and gives each heavy key as many salt values as its row
-count needs (one per ``rows_per_salt`` rows).  Rows of a heavy key on the
+counts the rows of every key in one aggregate, and gives each key with more
+than ``rows_per_salt`` rows one salt value per ``rows_per_salt`` rows.  There
+are at most (all rows / rows_per_salt) such keys, which bounds their list.  Rows of a heavy key on the
 large side draw one of its salt values; the matching small-side rows are
 copied once per salt value.  Other keys keep salt 0 and are not copied.
 Results do not depend on which salt a row draws.
@@ -26,34 +25,19 @@ SALT = "_salt"
 ROWS_PER_SALT = 2_000_000
 
 
-def hot_keys(df: DataFrame, keys: list[str], support: float,
-             rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """Keys that need more than one salt, with their salt counts.
+def hot_keys(df: DataFrame, keys: list[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """Keys that need more than one salt, with their salt counts, as a small local DataFrame.
 
-    freqItems may return false positives but never misses a key above the
-    support; its single result row holds at most about 1/support keys.  They
-    are counted exactly in one aggregate over the key columns; those with more
-    than ``rows_per_salt`` rows form a small local DataFrame reused by both
-    sides of the join.
+    Each task counts its own rows of a key first, so a heavy key costs the
+    shuffle no more than any other.
     """
-    spark = df.sparkSession
-    sketch = df.select(F.struct(*keys).alias("_k")).freqItems(["_k"], support).first()
-    found = sorted({tuple(item) for item in sketch[0]}, key=str)
-    key_schema = [T.StructField(k, df.schema[k].dataType) for k in keys]
-    schema = T.StructType(key_schema + [T.StructField(SALTS, T.IntegerType())])
-    if not found:
-        return spark.createDataFrame([], schema)
-    candidates = F.broadcast(spark.createDataFrame(found, T.StructType(key_schema)))
-    counted = (df.select(*keys).join(candidates, keys, "left_semi")
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect())
-    rows = [(*[r[k] for k in keys], math.ceil(r["_n"] / rows_per_salt))
-            for r in counted if r["_n"] > rows_per_salt]
-    return spark.createDataFrame(rows, schema)
+    heavy = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows_per_salt).collect()
+    schema = T.StructType([T.StructField(k, df.schema[k].dataType) for k in keys] + [T.StructField(SALTS, T.IntegerType())])
+    return df.sparkSession.createDataFrame([(*r[:-1], math.ceil(r["_n"] / rows_per_salt)) for r in heavy], schema)
 
 
 def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                support: float = 0.01, rows_per_salt: int = ROWS_PER_SALT,
-                seed: int = 7) -> DataFrame:
+                rows_per_salt: int = ROWS_PER_SALT, seed: int = 7) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``keys`` with heavy keys split over salts.
 
     ``how`` is inner or left (big side preserved).  NULL keys never match, as in
@@ -61,7 +45,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = hot_keys(big, keys, support, rows_per_salt)
+    hot = hot_keys(big, keys, rows_per_salt)
     if hot.isEmpty():
         return big.join(small, keys, how)
     hot = F.broadcast(hot)

@@ -353,7 +353,12 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
             c.cast("string").alias("v"),
             F.lit(is_text).alias("t")))
     long = df.select(F.explode(F.array(*items)).alias("_i")).select("_i.*")
-    per_value = long.groupBy("c", "v", "t").agg(F.count(F.lit(1)).alias("n"))
+    # A value counted zero times keeps the columns of an empty table in the profile.
+    columns = df.sparkSession.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("c"), F.lit(None).cast("string").alias("v"),
+                 F.lit(isinstance(f.dataType, T.StringType)).alias("t"), F.lit(0).cast("bigint").alias("n"))
+        for f in df.schema.fields])).alias("_i")).select("_i.*")
+    per_value = long.groupBy("c", "v", "t").agg(F.count(F.lit(1)).alias("n")).unionByName(columns)
     text_v = F.col("t") & F.col("v").isNotNull()
     out = per_value.groupBy("c").agg(
         F.sum("n").cast("bigint").alias("ROWS"),

@@ -197,8 +197,7 @@ def transaction_keys(printable: DataFrame) -> DataFrame:
 
 
 def route_statements(valid: DataFrame, printable: DataFrame, customers: DataFrame,
-                     barcodes: DataFrame, support: float = 0.01,
-                     rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+                     barcodes: DataFrame, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """One row per statement pair and matching printable transaction, or one
     row with NULL transaction columns when none matches.
 
@@ -206,15 +205,14 @@ def route_statements(valid: DataFrame, printable: DataFrame, customers: DataFram
     the distinct transaction keys, instead of one outer join, so neither side
     of a skewed key lands in a single task.
     """
-    return route_statements_from_pairs(statement_pairs(valid, customers, barcodes), printable,
-                                       support, rows_per_salt)
+    return route_statements_from_pairs(statement_pairs(valid, customers, barcodes), printable, rows_per_salt)
 
 
-def route_statements_from_pairs(pairs: DataFrame, printable: DataFrame, support: float = 0.01,
+def route_statements_from_pairs(pairs: DataFrame, printable: DataFrame,
                                 rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """route_statements from already joined statement pairs (see ``statement_pairs``)."""
     txn = _transaction_side(printable)
-    matched = salted_join(txn, pairs, ["_acct", "_cut"], "inner", support, rows_per_salt)
+    matched = salted_join(txn, pairs, ["_acct", "_cut"], "inner", rows_per_salt)
     matched = matched.withColumn("ROUTE_GROUP", F.lit(C.ROUTE_STATEMENT))
     unmatched = pairs.join(transaction_keys(printable), ["_acct", "_cut"], "left_anti")
     for c, t in [("TRANSACAO_CONTA", "string"), ("TRANSACAO_CARTAO", "string"),

@@ -2,13 +2,12 @@
 
 * distinct accounts per cut-off and company: HyperLogLog++ (approx_count_distinct);
 * balance quantiles per cut-off: Greenwald-Khanna summaries (percentile_approx);
-* heavy-hitter accounts: Spark's one-pass frequent-items sketch (at most
-  2/share candidates), then one aggregate counting the candidates exactly.
+* heavy-hitter accounts: a frequent-items sketch that also estimates the counts (approx_top_k).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclebook.functions.text import company_of, file_name, strip_padding
@@ -34,23 +33,16 @@ def approx_balance_quantiles(accounts: DataFrame, accuracy: int = 10_000) -> Dat
     return q.select("DATA_CORTE", "ROWS", F.col("_q")[0].alias("P50"), F.col("_q")[1].alias("P90"))
 
 
-def approx_heavy_accounts(transactions: DataFrame, share: float = 0.01) -> DataFrame:
-    """Accounts holding at least ``share`` of all rows.
+def approx_heavy_accounts(transactions: DataFrame, share: float = 0.01, tracked: int = 16_384) -> DataFrame:
+    """Accounts holding at least ``share`` of all rows, in one pass.
 
-    Pass one: the frequent-items sketch with half the share never misses such
-    an account and returns at most 2/share candidates, a bounded list brought
-    to the driver.  Pass two: one aggregate counts every candidate exactly and,
-    in a single catch-all group, everything else, so the total comes from the
-    same pass.  Candidates below ``share`` of the total are dropped.
+    The sketch tracks ``tracked`` accounts and is off by at most about 5 / tracked
+    of all rows.  Accounts estimated at three quarters of the share or more are
+    returned, so none with the full share is missed.
     """
-    accts = transactions.select(strip_padding("nm_conta").alias("ACCOUNT"))
-    sketch = accts.filter(F.col("ACCOUNT").isNotNull()).freqItems(["ACCOUNT"], share / 2).first()
-    candidates = sorted(set(sketch[0]))
-    if not candidates:
-        return transactions.sparkSession.createDataFrame([], "ACCOUNT string, APPROX_ROWS double")
-    bucket = F.when(F.col("ACCOUNT").isin(candidates), F.col("ACCOUNT"))
-    counts = accts.groupBy(bucket.alias("_a")).agg(F.count(F.lit(1)).alias("_n"))
-    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    with_total = counts.withColumn("_all", F.sum("_n").over(everything))
-    return (with_total.filter(F.col("_a").isNotNull() & (F.col("_n") >= F.col("_all") * F.lit(share)))
-            .select(F.col("_a").alias("ACCOUNT"), F.col("_n").cast("double").alias("APPROX_ROWS")))
+    accounts = transactions.select(strip_padding("nm_conta").alias("ACCOUNT"))
+    most = int(2 / share)
+    counted = accounts.agg(F.count(F.lit(1)).alias("_all"), F.expr(
+        f"approx_top_k(ACCOUNT, {most}, {tracked}) FILTER (WHERE ACCOUNT IS NOT NULL)").alias("_top"))
+    return counted.select("_all", F.inline("_top")).filter(F.col("count") >= F.col("_all") * (0.75 * share)) \
+        .select(F.col("item").alias("ACCOUNT"), F.col("count").cast("double").alias("APPROX_ROWS"))

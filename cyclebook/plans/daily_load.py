@@ -183,7 +183,6 @@ class LoadRun:
             pairs, _ = concurrently(lambda: self.pairs, lambda: self.routed_transactions)
             return self.store.replace(
                 routing.route_statements_from_pairs(pairs, self.printable,
-                                                    self.settings.hot_key_support,
                                                     self.settings.rows_per_salt),
                 "router_statements")
         return self._step("router_statements", compute)

@@ -31,6 +31,7 @@ from cyclebook.functions.text import strip_padding
 from cyclebook.operators import routing, statements
 from cyclebook.operators.incremental import Mark, from_micros, read_mark, since_mark
 from cyclebook.operators.staging import STAGED_COLUMNS, stage_rows
+from cyclebook.plans.daily_load import SUMMARY, SUMMARY_KEY
 from cyclebook.session import new_store_dir, prepare
 from cyclebook.sinks.store import BATCH, Store
 from cyclebook.sources.contracts import CONTRACTS
@@ -126,36 +127,57 @@ def streaming_transaction_routing(spark: SparkSession, base_dir: str, store_dir:
 
 
 # -- running route counts -------------------------------------------------------------
-def route_counts_writer(spark: SparkSession, base_dir: str, store: Store) -> DataStreamWriter:
-    """Running route counts, rewritten in full after every micro-batch.
+def count_routes(spark: SparkSession, store: Store, master: DataFrame, batch: DataFrame, epoch: int) -> None:
+    """Add one micro-batch to the running counts.
 
-    Invoice rows repeating an earlier staged row are counted once, however
-    late they land, so the state holds every distinct invoice row.
+    The invoice rows counted so far are stored per cut-off date.  A batch is
+    compared only with those of its own cut-offs, so memory does not grow with
+    the stream, and a row that repeats an earlier one is found however late it lands.
     """
+    batch_id = f"e{epoch}"
+    invoices = _staged_from_union(batch, "accounts")
+    cutoffs = [r[0] for r in invoices.select("DATA_CORTE").distinct().collect()]  # calendar dates
+    earlier = store.batches("counted_invoices") - {batch_id}
+    new = invoices.distinct()
+    if earlier and cutoffs:
+        seen = store.read_batches("counted_invoices", earlier).filter(F.col("DATA_CORTE").isin(cutoffs))
+        new = new.subtract(seen.select(*new.columns))
+    store.write_batch(new, "counted_invoices", batch_id, partition_by=("DATA_CORTE",))
+    new = store.read_batches("counted_invoices", {batch_id}).drop(BATCH)
+
+    routed = {"invoices": routing.route_distinct_invoices(new, master, load_time(DEFAULT_RUN_TS)),
+              "transactions": routing.route_transactions(_staged_from_union(batch, "transactions"))}
+    key = ["ROUTER", "DATA_CORTE", "NOME_ARQUIVO", "ROUTE_GROUP"]
+    tagged = [rows.select(F.lit(router).alias("ROUTER"), *key[1:]) for router, rows in routed.items()]
+    counts = tagged[0].unionByName(tagged[1]).groupBy(*key).agg(F.count(F.lit(1)).alias("ROWS"))
+    store.write_batch(counts, "route_counts_added", batch_id)
+    store.replace(store.read("route_counts_added").groupBy(*key).agg(F.sum("ROWS").alias("ROWS")), "route_counts")
+
+
+def route_counts_writer(spark: SparkSession, base_dir: str, store: Store,
+                        max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Running route counts, brought up to date after every micro-batch."""
     mark = _mark(spark, base_dir, store, "route_counts")
     master = read_table(spark, base_dir, "account_master")
-    staged_inv = stage_stream(spark, base_dir, "accounts", mark)
-    deduped = staged_inv.dropDuplicates()
-    inv = routing.route_distinct_invoices(deduped, master, load_time(DEFAULT_RUN_TS))
-    txn = routing.route_transactions(stage_stream(spark, base_dir, "transactions", mark))
-    tagged = (inv.select(F.lit("invoices").alias("ROUTER"), "DATA_CORTE", "NOME_ARQUIVO", "ROUTE_GROUP")
-              .unionByName(txn.select(F.lit("transactions").alias("ROUTER"), "DATA_CORTE",
-                                      "NOME_ARQUIVO", "ROUTE_GROUP")))
-    counts = tagged.groupBy("ROUTER", "DATA_CORTE", "NOME_ARQUIVO", "ROUTE_GROUP").agg(
-        F.count(F.lit(1)).alias("ROWS"))
+    stream = _feeds_stream(spark, base_dir, mark, ("accounts", "transactions"), max_files_per_trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        store.replace(batch, "route_counts")
+        batch.persist()
+        count_routes(spark, store, master, batch, epoch)
+        batch.unpersist()
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(write)
+    return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "route_counts")))
 
 
-def streaming_route_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None):
+def streaming_route_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                           max_files_per_trigger: int | None = None):
     """Running rows per router, cut-off, file and route for invoices and transactions."""
     prepare(spark)
     store = Store(spark, store_dir or new_store_dir(spark, "stream-counts"))
-    _run(route_counts_writer(spark, base_dir, store).trigger(availableNow=True).start())
+    _run(route_counts_writer(spark, base_dir, store, max_files_per_trigger).trigger(availableNow=True).start())
+    if not store.exists("route_counts"):
+        return spark.createDataFrame([], "ROUTER string, DATA_CORTE string, NOME_ARQUIVO string, ROUTE_GROUP string, ROWS bigint")
     return store.read("route_counts")
 
 
@@ -163,11 +185,12 @@ def streaming_route_counts(spark: SparkSession, base_dir: str, store_dir: str |
 FEEDS = ("accounts", "transactions", "customers", "barcodes")
 
 
-def _all_feeds_stream(spark: SparkSession, base_dir: str, mark: Mark,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def _feeds_stream(spark: SparkSession, base_dir: str, mark: Mark, feeds: tuple[str, ...],
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Several feeds as one stream, each row tagged with its feed."""
     parts = [since_mark(feed_stream(spark, base_dir, f, max_files_per_trigger=max_files_per_trigger),
                         mark).withColumn("_feed", F.lit(f))
-             for f in FEEDS]
+             for f in feeds]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -209,7 +232,14 @@ def refresh_statements(spark: SparkSession, store: Store, master: DataFrame, bat
     printable = routing.printable_transactions(routing.route_transactions(stored("transactions")))
     pairs = routing.statement_pairs(valid, stored("customers"), stored("barcodes"))
     summary = statements.statement_summary_from_pairs(pairs, routing.transaction_keys(printable))
-    store.upsert(summary, "statement_summary", ["BILLING_DATE_FIM", "CONTA"], "BILLING_DATE_FIM")
+    # The stream's own statements are kept by invoice.  In the shared summary they
+    # replace what earlier loads stored under their keys, and all stay beside each other.
+    with store.scratch(summary, "touched") as touched_rows:
+        store.upsert(touched_rows, "stream_summary", ["BILLING_DATE_FIM", "CONTA"], "BILLING_DATE_FIM")
+        summary_keys = touched_rows.select(*[F.col(c).alias(f"_{c}") for c in SUMMARY_KEY]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SUMMARY_KEY]
+        with store.scratch(store.read("stream_summary").join(summary_keys, same, "left_semi"), "own") as own:
+            store.upsert(own, SUMMARY, SUMMARY_KEY, "CYCLE_DATE")
 
 
 def statement_summary_writer(spark: SparkSession, base_dir: str, store: Store,
@@ -217,7 +247,7 @@ def statement_summary_writer(spark: SparkSession, base_dir: str, store: Store,
     """Each micro-batch stored and the statements it touched upserted."""
     mark = _mark(spark, base_dir, store, "summary")
     master = read_table(spark, base_dir, "account_master")
-    stream = _all_feeds_stream(spark, base_dir, mark, max_files_per_trigger)
+    stream = _feeds_stream(spark, base_dir, mark, FEEDS, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.persist()

@@ -19,21 +19,26 @@ def _sides(spark):
 
 def test_hot_keys_get_salts_by_size(spark):
     big, _ = _sides(spark)
-    got = {(r["k"], r["c"]): r["_salts"] for r in hot_keys(big, ["k", "c"], 0.05, 10).collect()}
+    got = {(r["k"], r["c"]): r["_salts"] for r in hot_keys(big, ["k", "c"], 10).collect()}
     assert got == {("hot", 0): 10, ("hot", 1): 10, ("hot", 2): 10, ("warm", 1): 4}
 
 
+def test_a_key_with_a_small_share_is_split_by_its_size(spark):
+    rows = spark.range(5_000).select(F.when(F.col("id") < 30, "small").otherwise(F.col("id").cast("string")).alias("k"))
+    assert [tuple(r) for r in hot_keys(rows, ["k"], 10).collect()] == [("small", 3)]
+
+
 def test_salted_inner_and_left_joins_equal_plain_joins(spark):
     big, small = _sides(spark)
     for how in ("inner", "left"):
         want = big.join(small, ["k", "c"], how).select("k", "c", "v", "s")
-        got = salted_join(big, small, ["k", "c"], how, support=0.05, rows_per_salt=7)
+        got = salted_join(big, small, ["k", "c"], how, rows_per_salt=7)
         assert bag(got.select("k", "c", "v", "s").collect()) == bag(want.collect()), how
 
 
 def test_salts_spread_a_heavy_key(spark):
     big, small = _sides(spark)
-    joined = salted_join(big, small, ["k", "c"], "inner", support=0.05, rows_per_salt=7)
+    joined = salted_join(big, small, ["k", "c"], "inner", rows_per_salt=7)
     assert joined.filter(F.col("k") == "hot").count() == 100 * 1 + 100 * 2
 
 

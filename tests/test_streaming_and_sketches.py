@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cyclebook.functions.text import company_of, file_name, strip_padding
 from cyclebook.plans import queries as q
 from cyclebook.session import new_store_dir
+from cyclebook.sinks.store import Store
 from cyclebook.streaming import jobs as s
 from tests.conftest import bag
 
@@ -57,6 +58,29 @@ def test_streaming_summary_any_arrival_order(spark, small, tmp_path):
     assert bag(got.drop("DT_CARGA").collect()) == bag(want.drop("DT_CARGA").collect())
 
 
+def test_streaming_counts_find_repeats_of_earlier_batches(spark, small, tmp_path):
+    # The invoices land twice: the second copy arrives in a later micro-batch.
+    for table in ("account_master", "control_log", "statement_transactions"):
+        os.symlink(os.path.join(small, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    accounts = spark.read.parquet(os.path.join(small, "statement_accounts.parquet"))
+    accounts.unionByName(accounts).repartition(3).write.parquet(str(tmp_path / "statement_accounts.parquet"))
+    got = s.streaming_route_counts(spark, str(tmp_path), max_files_per_trigger=1)
+    want = q.route_counts(spark, small).filter(F.col("ROUTER") != "statements")
+    assert bag(got.collect()) == bag(want.collect())
+
+
+def test_streaming_summary_replaces_rows_of_earlier_loads_by_key(spark, small):
+    want = q.statement_summary(spark, small)
+    store = Store(spark, new_store_dir(spark, "stream-after-load"))
+    # Two rows that an earlier load stored: one under a key of the stream, one under a key of its own.
+    first = want.filter("ACC_SERNO is not null and CYCLE_DATE is not null").limit(1)
+    replaced = first.withColumn("CONTA", F.lit("earlier")).withColumn("BILLING_DATE_FIM", F.lit("20240103"))
+    stays = replaced.withColumn("ACC_SERNO", F.lit(-1).cast("decimal(38,9)"))
+    store.upsert(replaced.unionByName(stays), "statement_summary", ["CYCLE_DATE", "ACC_SERNO"], "CYCLE_DATE")
+    got = bag(s.streaming_statement_summary(spark, small, store.root).drop("DT_CARGA").collect())
+    assert got == bag(want.drop("DT_CARGA").collect()) + bag(stays.drop("DT_CARGA").collect())
+
+
 def test_near_miss_matches_brute_force(spark, small):
     rows = spark.read.parquet(os.path.join(small, "statement_transactions.parquet")).select(
         "desc_transacao", "vlr_transacao_original").collect()
