@@ -6,8 +6,7 @@ from the mark of the control log onwards.  Every sink is exactly-once:
 * staging writes through the file sink, whose commit log makes a restarted
   query resume from the last committed micro-batch;
 * routing and counts write each micro-batch with ``foreachBatch`` into a
-  partition named after the batch id (dynamic overwrite), so a replayed batch
-  replaces its own rows;
+  partition named after the batch id, so a replayed batch replaces its own rows;
 * statement summaries are maintained incrementally: each micro-batch stores
   its staged rows, recomputes the statements of only the (account, cut-off)
   pairs it touched from everything stored so far, and upserts them, so rows
