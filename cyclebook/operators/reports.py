@@ -13,7 +13,7 @@ import unicodedata
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,29 +131,33 @@ def unlogged_cutoffs(accounts: DataFrame, log: DataFrame) -> DataFrame:
 
 
 # -- repeats and conflicts -----------------------------------------------------
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal for equal rows (NULLs included) and different for all others."""
+    def text(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.to_json(F.struct(value))
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            value = value + F.lit(0).cast(field.dataType)  # -0.0 equals 0.0
+        return value.cast("string")
+
+    # Each value follows its length, so no two rows read the same.
+    parts = [F.coalesce(F.concat(F.octet_length(text(f)).cast("string"), F.lit(":"), text(f)), F.lit("-"))
+             for f in df.schema.fields]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def duplicate_summary(df: DataFrame, table: str) -> DataFrame:
     """Rows, groups of identical rows and rows beyond the first of each group.
 
-    Exact, in two phases so that whole rows are shuffled only when they may
-    repeat: every row is first reduced to a 128-bit hash (two independent
-    64-bit hashes) and counted per hash; a hash seen once is a row without
-    copies.  Only rows whose hash repeats are then grouped on all their
-    columns, which also separates any hash collisions.
+    Rows are counted by their digest, so no row is shuffled whole.
     """
-    cols = df.columns
-    hashed = df.withColumns({"_h1": F.xxhash64(*cols),
-                             "_h2": F.xxhash64(F.lit("second"), *cols)})
-    per_hash = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-    repeated = per_hash.filter(F.col("_n") > 1).select("_h1", "_h2")
-    suspects = hashed.join(repeated, ["_h1", "_h2"], "left_semi")
-    groups = suspects.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    total = per_hash.agg(F.sum("_n")).scalar()
+    groups = df.select(row_digest(df).alias("_digest")).groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("ROWS"),
         F.count(F.when(F.col("_n") > 1, 1)).alias("DUPLICATE_GROUPS"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("EXTRA_ROWS"),
-    ).select(F.lit(table).alias("TABLE_NAME"),
-             F.coalesce(total, F.lit(0)).cast("bigint").alias("ROWS"),
-             "DUPLICATE_GROUPS", "EXTRA_ROWS")
+    ).select(F.lit(table).alias("TABLE_NAME"), "ROWS", "DUPLICATE_GROUPS", "EXTRA_ROWS")
 
 
 AMOUNT_COLUMNS = ["vl_pagamento_min", "saldo_fechado", "sldo_crediario_pendente", "sldo_abertura",

@@ -85,3 +85,9 @@ def test_control_subjects_share_the_invoice_aggregate(run):
                                  run.routed_statements, run.summary, run.run_ts)
     df.collect()
     assert plan(df).count("ReusedExchange") >= 2
+
+
+def test_repeated_rows_are_counted_without_shuffling_them(spark, run):
+    p = plan(reports.duplicate_summary(run.inputs.transactions, "t"))
+    assert p.count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning(_digest" in p
