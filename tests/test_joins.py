@@ -36,6 +36,14 @@ def test_salted_inner_and_left_joins_equal_plain_joins(spark):
         assert bag(got.select("k", "c", "v", "s").collect()) == bag(want.collect()), how
 
 
+def test_salted_right_join_keeps_every_small_row_once(spark):
+    big, small = _sides(spark)
+    want = big.join(small, ["k", "c"], "right").select("k", "c", "v", "s")
+    for rows in (1, 7, 1000):
+        got = salted_join(big, small, ["k", "c"], "right", rows_per_salt=rows)
+        assert bag(got.select("k", "c", "v", "s").collect()) == bag(want.collect()), rows
+
+
 def test_salts_spread_a_heavy_key(spark):
     big, small = _sides(spark)
     joined = salted_join(big, small, ["k", "c"], "inner", rows_per_salt=7)

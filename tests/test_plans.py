@@ -91,3 +91,13 @@ def test_repeated_rows_are_counted_without_shuffling_them(spark, run):
     p = plan(reports.duplicate_summary(run.inputs.transactions, "t"))
     assert p.count("Exchange hashpartitioning") == 1
     assert "Exchange hashpartitioning(_digest" in p
+
+
+def test_each_side_of_the_statement_join_is_shuffled_once(spark, run):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(routing.route_statements_from_pairs(run.pairs, run.printable))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert p.count("Exchange hashpartitioning") == 2
