@@ -103,7 +103,7 @@ def load_supplements(spark: SparkSession, store: Store, supplements: DataFrame,
     until = max(as_utc(run_ts or fix.run_ts), fix.taken_until)
     staged = stage(supplements, "transactions", Mark(fix.mark.date, fix.taken_until), until)
     printable = fix.keep(routing.printable_transactions(routing.route_transactions(staged)), TRANSACTIONS)
-    pairs = fix.with_earlier(store.read("work_statement_pairs"), PAIRS)
+    pairs = fix.with_earlier(store.read("work_statement_pairs").drop(statements.IN_SUMMARY), PAIRS)
     before = fix.with_earlier(store.read("router_statements"), STATEMENTS).filter(F.col("ROUTE_GROUP") == C.ROUTE_STATEMENT)
     matched = routing.route_statements_from_pairs(pairs, printable).filter(F.col("ROUTE_GROUP") == C.ROUTE_STATEMENT)
     added = fix.keep(matched, STATEMENTS)

@@ -4,6 +4,7 @@ import pytest
 
 from cyclebook.operators import controls, reports, routing, staging, statements
 from cyclebook.plans import queries as q
+from tests.conftest import bag
 
 
 def plan(df) -> str:
@@ -93,6 +94,16 @@ def test_repeated_rows_are_counted_without_shuffling_them(spark, run):
     assert "Exchange hashpartitioning(_digest" in p
 
 
+def test_summary_comes_from_marked_pairs_without_a_shuffle(spark, run):
+    marked = statements.marked_summary(run.pairs)
+    assert "Exchange" not in plan(marked)
+    joined = statements.statement_summary_from_pairs(run.pairs, routing.transaction_keys(run.printable))
+    assert bag(marked.collect()) == bag(joined.collect())
+    twice = statements.mark_summary_rows(run.pairs.unionByName(run.pairs).drop(statements.IN_SUMMARY),
+                                         routing.transaction_keys(run.printable))
+    assert bag(statements.marked_summary(twice).collect()) == bag(joined.collect())
+
+
 def test_each_side_of_the_statement_join_is_shuffled_once(spark, run):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
