@@ -22,6 +22,20 @@ def test_upsert_keeps_rows_of_a_null_partition(spark, tmp_path):
     assert got == {(None, 1, 10), (None, 2, 21), ("d1", 1, 30), ("d1", 9, 90), ("d2", 5, 50)}
 
 
+def test_upsert_and_overwrite_write_changed_partitions_once(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    store.upsert(spark.createDataFrame([("d1", 1, 10), ("d2", 2, 20)], SCHEMA), "t", ["day", "account"], "day")
+
+    def refuse(*_):
+        raise AssertionError("rows were staged in a folder of their own")
+
+    monkeypatch.setattr(store, "_remove_own", refuse)
+    store.upsert(spark.createDataFrame([("d1", 1, 11), ("d1", 3, 30)], SCHEMA), "t", ["day", "account"], "day")
+    store.overwrite(store.read("t").filter("day = 'd1'").withColumn("amount", F.col("amount") + 1), "t", ["day"])
+    got = {tuple(r) for r in store.read("t").select("day", "account", "amount").collect()}
+    assert got == {("d1", 1, 12), ("d1", 3, 31), ("d2", 2, 20)}
+
+
 def test_mark_is_the_same_in_every_time_zone(spark):
     log = spark.sql("select date'2025-08-28' dt_totalassunetl, timestamp'2025-08-29 09:00:00' dt_inicarga")
     before = os.environ.get("TZ")
