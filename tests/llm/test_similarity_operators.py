@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from functools import partial
 
 import pytest
@@ -164,6 +165,30 @@ def test_edited_lines_are_found_as_by_brute_force(spark):
     assert {r.id for r in line_dedup.repeated_lines(docs).collect()} == expected
 
 
+def test_lines_do_not_meet_under_frequent_pairs_of_words(spark):
+    """Made-up lines that all hold one pair of words, and eight other words each."""
+    rng = random.Random(5)
+    texts = [" ".join(["annual", "report", *words(rng, 8)]) for _ in range(300)]
+    docs = spark.createDataFrame([(i, i, text) for i, text in enumerate(texts)], "id long, version long, text string")
+    found = line_dedup.LineHasher(ranks=line_dedup._pair_ranks(docs))(texts)
+    under = Counter(pair for pairs in found["pairs"].to_pylist() for pair in pairs)
+    assert len(found["pairs"]) == 300 and min(map(len, found["pairs"].to_pylist())) >= 5
+    assert max(under.values()) < 30
+
+
+def test_keys_of_lines_are_equal_where_their_normalised_words_are():
+    lines = ["Él dijo: «¡Hola, mundo!»", "él dijo hola mundo", "él dijo hola\u2003mundo...", "él dijo hola mundos", "... --- ...", "...",
+             "ab ba", "ba ab", "", " \t", "x\x85y", "x y", "\U0001f600 z", "Z \U0001f600"]
+    found = line_dedup.LineHasher()(["\n".join(lines[:5]), "\n".join(lines[5:])])
+    places = list(zip(found["text"].tolist(), found["line"].tolist()))
+    kept = [i for i, line in enumerate(lines) if line.strip()]
+    assert places == [(0, i) if i < 5 else (1, i - 5) for i in kept]
+    keys = found["key"].to_pylist()
+    for i, a in zip(kept, keys):
+        for j, b in zip(kept, keys):
+            assert (a == b) == (line_dedup.normalised(lines[i]) == line_dedup.normalised(lines[j]))
+
+
 def test_exact_copies_leave_nothing_behind(spark):
     text = "the first line of a document that occurs twice\n\nLes.\n|"
     docs = spark.createDataFrame([(1, text), (2, text), (3, "Les\nLas.")], "doc_id long, text string")
