@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from functools import partial
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,20 @@ def test_lines_do_not_meet_under_frequent_pairs_of_words(spark):
     assert max(under.values()) < 30
 
 
+def test_long_edited_lines_meet_although_their_new_words_are_rarer():
+    """Made-up lines of 100 words, a fifth of which are replaced by words that occur nowhere else."""
+    rng, hasher = random.Random(6), line_dedup.LineHasher()
+    known = words(rng, 40)
+    texts = [" ".join(rng.choice(known) for _ in range(100)) for _ in range(400)]
+    hasher.ranks = np.ceil(np.log2(1 + hasher.count_pairs(texts) // 7)).astype(np.uint8)
+    edited = [text.split() for text in texts]
+    for line in edited:
+        for at in rng.sample(range(100), 20):
+            line[at] = f"new{rng.randrange(10**9)}"
+    before, after = (hasher(lines)["pairs"].to_pylist() for lines in (texts, [" ".join(line) for line in edited]))
+    assert all(set(a) & set(b) for a, b in zip(before, after))
+
+
 def test_keys_of_lines_are_equal_where_their_normalised_words_are():
     lines = ["Él dijo: «¡Hola, mundo!»", "él dijo hola mundo", "él dijo hola\u2003mundo...", "él dijo hola mundos", "... --- ...", "...",
              "ab ba", "ba ab", "", " \t", "x\x85y", "x y", "\U0001f600 z", "Z \U0001f600"]
