@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclebook import config as C
@@ -25,49 +25,54 @@ SUBJECT_ROUTES = [(33, "router_invoices", C.ROUTE_UNKNOWN_ACCOUNT),
                   (34, "router_statements", C.ROUTE_NO_TRANSACTIONS)]
 
 
-def _anti_count(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str]) -> int:
-    r = right.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(rkeys)]).distinct()
-    cond = [left[k].eqNullSafe(r[f"_r{i}"]) for i, k in enumerate(lkeys)]
-    return left.join(r, cond, "left_anti").count()
+def _unmatched(left: DataFrame, right: DataFrame, lkeys: list[str], rkeys: list[str]) -> tuple[int, int]:
+    """Rows of each side whose key the other side lacks; NULLs are equal."""
+    names = [f"_k{i}" for i in range(len(lkeys))]
+    sides = [df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], F.lit(is_left).alias("_left"))
+             for df, keys, is_left in ((left, lkeys, True), (right, rkeys, False))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*names).agg(F.count_if("_left").alias("l"), F.count_if(~F.col("_left")).alias("r"))
+    row = counts.agg(F.coalesce(F.sum(F.when(F.col("r") == 0, F.col("l"))), F.lit(0)),
+                     F.coalesce(F.sum(F.when(F.col("l") == 0, F.col("r"))), F.lit(0))).first()
+    return row[0], row[1]
 
 
-def _tally(due: Column, **tables: DataFrame) -> int:
-    """Rows lost or doubled by a router, summed over accounts and cut-offs.
+def misrouted_rows(store: Store, master: DataFrame) -> int:
+    """Rows by which the three routers differ from what their inputs call for.
 
-    Each table has the columns A and D; ``due`` gives the rows that a key of the
-    table ``routed`` should have, from the other tables' counts.  Losses and repeats do not cancel out.
+    All tables are counted by account and cut-off in one aggregate.  Losses and
+    repeats are summed over these keys, so they do not cancel out.
     """
-    rows = reduce(DataFrame.unionByName, [t.select("A", "D", F.lit(name).alias("_t")) for name, t in tables.items()])
-    counts = rows.groupBy("A", "D").agg(*[F.count(F.when(F.col("_t") == name, 1)).alias(name) for name in tables])
-    return counts.agg(F.coalesce(F.sum(F.abs(F.col("routed") - due)), F.lit(0))).first()[0]
-
-
-def misrouted_rows(store: Store, master: DataFrame) -> int:
-    """Rows by which the three routers differ from what their inputs call for."""
     def by_key(df: DataFrame, account: str) -> DataFrame:
-        return df.select(strip_padding(account).alias("A"), F.col("DATA_CORTE").alias("D"))
+        return df.withColumns({"A": strip_padding(account), "D": F.col("DATA_CORTE")})
 
     # An account with several current serials has its invoices once for each.
     serials = current_serials(master).groupBy(F.col("COD_CONTA").alias("A")).agg(F.count(F.lit(1)).alias("_serials"))
     staged = by_key(store.read("work_accounts").distinct(), "NM_CONTA").join(serials, "A", "left") \
         .select("A", "D", F.explode(F.sequence(F.lit(1), F.coalesce("_serials", F.lit(1)))))
-    routed = store.read("router_invoices")
-    bad = _tally(F.col("staged"), staged=staged, routed=by_key(routed, "CONTA_CONTA"))
-
-    transactions = store.read("router_transactions")
-    bad += _tally(F.col("staged"), staged=by_key(store.read("work_transactions"), "NM_CONTA"),
-                  routed=by_key(transactions, "TRANSACAO_CONTA"))
-
+    invoices = by_key(store.read("router_invoices"), "CONTA_CONTA")
+    transactions = by_key(store.read("router_transactions"), "TRANSACAO_CONTA")
+    route = F.col("ROUTE_GROUP")
+    # Kinds of rows; those with a second name count as either.
+    tagged = {"staged_invoices": (staged, None),
+              "invoices": (invoices, ("valid", route == C.ROUTE_VALID)),
+              "staged_transactions": (by_key(store.read("work_transactions"), "NM_CONTA"), None),
+              "transactions": (transactions, ("printed", route == C.ROUTE_PRINTED)),
+              "customers": (by_key(store.read("work_customers"), "NM_CONTA"), None),
+              "slips": (by_key(store.read("work_barcodes"), "NM_CONTA"), None),
+              "statements": (by_key(store.read("router_statements"), "CONTA_CONTA"), None)}
+    rows = reduce(DataFrame.unionByName, [
+        df.select("A", "D", F.lit(i).alias("_kind"), F.coalesce(part[1], F.lit(False)).alias("_part") if part else F.lit(False).alias("_part"))
+        for i, (df, part) in enumerate(tagged.values())])
+    kind = F.col("_kind")
+    counts = rows.groupBy("A", "D").agg(
+        *[F.count_if(kind == i).alias(name) for i, name in enumerate(tagged)],
+        *[F.count_if((kind == i) & F.col("_part")).alias(part[0]) for i, (_, part) in enumerate(tagged.values()) if part])
     # A statement has a row for every combination of invoice, customer, slip and printed transaction.
     due = F.when(F.col("A").isNull(), 0).otherwise(
         F.col("valid") * F.col("customers") * F.col("slips") * F.greatest(F.col("printed"), F.lit(1)))
-    return bad + _tally(
-        due,
-        valid=by_key(routed.filter(F.col("ROUTE_GROUP") == C.ROUTE_VALID), "CONTA_CONTA"),
-        customers=by_key(store.read("work_customers"), "NM_CONTA"),
-        slips=by_key(store.read("work_barcodes"), "NM_CONTA"),
-        printed=by_key(transactions.filter(F.col("ROUTE_GROUP") == C.ROUTE_PRINTED), "TRANSACAO_CONTA"),
-        routed=by_key(store.read("router_statements"), "CONTA_CONTA"))
+    wrong = F.abs(F.col("invoices") - F.col("staged_invoices")) + F.abs(F.col("transactions") - F.col("staged_transactions")) \
+        + F.abs(F.col("statements") - due)
+    return counts.agg(F.coalesce(F.sum(wrong), F.lit(0))).first()[0]
 
 
 def load_checks(spark: SparkSession, store: Store, master: DataFrame) -> DataFrame:
@@ -94,11 +99,11 @@ def load_checks(spark: SparkSession, store: Store, master: DataFrame) -> DataFra
 
     summary = store.read("statement_summary")
     keys = ["CYCLE_DATE", "CONTA", "NM_ARQORI"]
-    checks.append(("detail_has_summary", _anti_count(detail, summary, keys, keys)))
-    checks.append(("summary_has_detail", _anti_count(summary, detail, keys, keys)))
+    without_summary, without_detail = _unmatched(detail, summary, keys, keys)
+    checks += [("detail_has_summary", without_summary), ("summary_has_detail", without_detail)]
     valid = store.read("router_invoices").filter(F.col("ROUTE_GROUP") == C.ROUTE_VALID)
-    checks.append(("summary_from_valid", _anti_count(summary, valid, ["CYCLE_DATE", "CONTA"],
-                                                     ["OUT_CYCLE_DATE", "CONTA_CONTA"])))
+    checks.append(("summary_from_valid", _unmatched(summary, valid, ["CYCLE_DATE", "CONTA"],
+                                                    ["OUT_CYCLE_DATE", "CONTA_CONTA"])[0]))
 
     totals = store.read("work_control_totals")
     mismatch = 0

@@ -89,6 +89,13 @@ def test_load_checks_notice_lost_and_doubled_rows(spark, small, tmp_path):
         assert invariants.misrouted_rows(store, inputs.master) > 0
 
 
+def test_unmatched_rows_are_counted_on_both_sides(spark):
+    left = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", None), ("c", 3)], "k string, v int")
+    right = spark.createDataFrame([(None, 2), ("c", 3), ("c", 3), ("d", 4), (None, None)], "x string, y int")
+    assert invariants._unmatched(left, right, ["k", "v"], ["x", "y"]) == (3, 2)
+    assert invariants._unmatched(left.limit(0), right.limit(0), ["k", "v"], ["x", "y"]) == (0, 0)
+
+
 def test_feed_freshness_reports_an_empty_feed(spark, small):
     inputs = Inputs(spark, small, tables={"customers": q.open_inputs(spark, small).customers.limit(0)})
     got = {r["FEED"]: tuple(r)[1:] for r in reports.feed_freshness(inputs, DEFAULT_MARK, C.DEFAULT_RUN_TS).collect()}
