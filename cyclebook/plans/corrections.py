@@ -23,7 +23,7 @@ from cyclebook.config import as_utc
 from cyclebook.operators import audits, routing, statements
 from cyclebook.operators.incremental import Mark, from_micros
 from cyclebook.operators.staging import stage
-from cyclebook.plans.daily_load import DETAIL, LOADS, SUMMARY, SUMMARY_KEY, SUMMARY_LOG, finished_loads
+from cyclebook.plans.daily_load import LOADS, SUMMARY, SUMMARY_KEY, SUMMARY_LOG, finished_loads, store_keyed_detail
 from cyclebook.sinks.store import BATCH, Store
 
 #: One row per finished correction, with the landing time up to which it took rows.
@@ -71,9 +71,7 @@ class Correction:
 
     def add_detail(self, routed: DataFrame) -> None:
         """Detail rows with keys above all stored ones."""
-        stored_max = self.store.largest(DETAIL, "SERNO", exclude_batch=self.batch)
-        self.store.write_batch(statements.statement_detail(routed, statements.key_base(stored_max)), DETAIL, self.batch)
-        self.store.note_largest(DETAIL, "SERNO", self.batch)
+        store_keyed_detail(self.store, routed, self.batch)
 
     def upsert_summary(self, summary: DataFrame) -> DataFrame:
         """Summary rows added to the load's own.

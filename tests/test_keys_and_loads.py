@@ -41,6 +41,17 @@ def test_detail_keys_gap_free(spark, small):
         top["CONTA"], top["CARTAO"], top["TRXN_DATE"])
 
 
+def test_detail_keys_leave_no_checkpoint_behind(spark, small):
+    run = q.open_run(spark, small)
+    assert run.routed_statements.count() > 0
+    folder = spark.sparkContext.getCheckpointDir()
+    before = set(os.listdir(folder.removeprefix("file:"))) if folder else set()
+    run.store_detail()
+    folder = spark.sparkContext.getCheckpointDir()
+    assert not folder or set(os.listdir(folder.removeprefix("file:"))) == before
+    assert not os.listdir(os.path.join(run.store.root, "_staging"))
+
+
 def test_detail_rows_equal_statement_rows(spark, small):
     run = q.open_run(spark, small)
     ready = run.routed_statements.filter(F.col("ROUTE_GROUP") == C.ROUTE_STATEMENT).count()
