@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from cyclebook.functions.text import strip_padding
 from cyclebook.plans.daily_load import DETAIL, REJECT_TABLES, SUMMARY, concurrently
-from cyclebook.sinks.store import Store
+from cyclebook.sinks.store import WHOLE, Store
 
 ACCOUNT_COLUMNS = ("CONTA", "CONTA_CONTA", "TRANSACAO_CONTA", "NM_CONTA", "_acct")
 PERSONAL_COLUMNS = (*ACCOUNT_COLUMNS, "CPF", "CLIENTE_CPF", "NO_CPF", "CARTAO", "TRANSACAO_CARTAO", "NM_CARTAO")
 
 
+#: Up to so many accounts to erase travel to every executor, so that no stored table is shuffled to find their rows.
+SENT_ACCOUNTS = 1_000_000
+
+
 def accounts_to_erase(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct accounts (ERASED) that any customer row links to a requested tax id, however it is punctuated."""
     tax_id = F.regexp_replace("no_cpf", "[^0-9]", "").alias("_id")
@@ -40,9 +44,10 @@ def erase_table(store: Store, name: str, accounts: DataFrame) -> int:
         return 0
     same = strip_padding(F.coalesce(*named)) == F.col("ERASED")
     parts = store.partition_columns(name)
-    found = rows.join(accounts, same, "left_semi").groupBy(*parts[:1]).agg(F.count(F.lit(1)).alias("_n")).collect()
+    split = [p for p in parts[:1] if p != WHOLE]
+    found = rows.join(accounts, same, "left_semi").groupBy(*split).agg(F.count(F.lit(1)).alias("_n")).collect()
     erased = sum(r["_n"] for r in found)
-    if erased and parts:
+    if erased and split:
         touched = [r[0] for r in found]
         rows = rows.filter(F.coalesce(F.col(parts[0]).isin([v for v in touched if v is not None]), F.lit(None in touched)))
     if erased:
@@ -57,6 +62,8 @@ def erase_personal_data(spark: SparkSession, store: Store, customers: DataFrame,
     A second call finds nothing to erase.  After a failure, call it again.
     """
     with store.scratch(accounts_to_erase(customers, requests), "accounts") as accounts:
+        if accounts.count() <= SENT_ACCOUNTS:
+            accounts = F.broadcast(accounts)
         tables = store.tables()
         erased = dict(zip(tables, concurrently(*[lambda name=name: erase_table(store, name, accounts) for name in tables])))
     rows = [(name, store.read(name).count(), erased[name]) for name in (SUMMARY, DETAIL, *REJECT_TABLES)]

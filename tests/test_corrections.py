@@ -11,6 +11,7 @@ from cyclebook import config as C
 from cyclebook.operators.audits import summary_changes, summary_history
 from cyclebook.plans import corrections, erasure
 from cyclebook.plans import queries as q
+from cyclebook.sinks.store import Store
 from cyclebook.sources.feeds import read_table
 from tests.conftest import bag
 
@@ -90,6 +91,17 @@ def test_erasure_leaves_no_copy_in_any_file(spark, small):
     assert [(r[0], r[1], 0) for r in first] == [tuple(r) for r in second]
 
 
+def test_erasure_writes_a_replaced_table_once(spark, tmp_path, monkeypatch):
+    # Accounts made up for the test.
+    store = Store(spark, str(tmp_path / "store"))
+    store.replace(spark.createDataFrame([(" 1", "a"), ("1", "b"), ("2", "c"), (None, "d")], "CONTA string, kept string"), "work")
+    monkeypatch.setattr(store, "scratch", None)
+    accounts = spark.createDataFrame([("1",)], "ERASED string")
+    assert erasure.erase_table(store, "work", accounts) == 2
+    assert bag(store.read("work").collect()) == Counter([(None, "a"), (None, "b"), ("2", "c"), (None, "d")])
+    assert erasure.erase_table(store, "work", accounts) == 0
+
+
 def test_tax_ids_match_whatever_their_punctuation(spark):
     # Tax ids made up for the test.
     customers = spark.createDataFrame([(" 1\t", "123.456.789-00"), ("2", "12345678900"), ("3", None), ("4", ""), (None, "12345678900"),
