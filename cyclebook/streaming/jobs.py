@@ -12,6 +12,9 @@ from the mark of the control log onwards.  Every sink is exactly-once:
   pairs it touched from everything stored so far, and upserts them, so rows
   of one invoice may arrive in any order and in any file.
 
+A micro-batch that is read several times is stored for that long, not cached: a
+cached partition is read by one task, however large its file is once unpacked.
+
 Checkpoints and outputs live under the session's shared checkpoint folder.
 """
 
@@ -106,10 +109,10 @@ def transaction_routing_writer(spark: SparkSession, base_dir: str,
         stage_stream(spark, base_dir, "transactions", _mark(spark, base_dir, store, "transactions")))
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        store.write_batch(batch, "router_transactions", f"e{epoch}")
-        store.write_batch(routing.rejected_transactions(batch), "rejected_transactions", f"e{epoch}")
-        batch.unpersist()
+        batch_id = f"e{epoch}"
+        store.write_batch(batch, "router_transactions", batch_id)
+        stored = store.read_batches("router_transactions", {batch_id}).drop(BATCH)
+        store.write_batch(routing.rejected_transactions(stored), "rejected_transactions", batch_id)
 
     return (routed.writeStream.foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "router_transactions")))
@@ -161,9 +164,8 @@ def route_counts_writer(spark: SparkSession, base_dir: str, store: Store,
     stream = _feeds_stream(spark, base_dir, mark, ("accounts", "transactions"), max_files_per_trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        count_routes(spark, store, master, batch, epoch)
-        batch.unpersist()
+        with store.scratch(batch, "micro_batch") as rows:
+            count_routes(spark, store, master, rows, epoch)
 
     return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "route_counts")))
@@ -217,8 +219,8 @@ def refresh_statements(spark: SparkSession, store: Store, master: DataFrame, bat
         keys = keys.unionByName(t)
     keys = keys.distinct()
 
+    # Stored rows are partitioned by cut-off date: the semi joins below read only touched cut-offs.
     def stored(kind: str) -> DataFrame:
-        # Partitioned by cut-off date: the semi join below reads only touched cut-offs.
         df = store.read(f"stream_{kind}").drop(BATCH)
         k = df.select("*", strip_padding("NM_CONTA").alias("_acct"),
                       F.col("DATA_CORTE").alias("_cut"))
@@ -228,9 +230,11 @@ def refresh_statements(spark: SparkSession, store: Store, master: DataFrame, bat
     accounts = stored("accounts").withColumn("CONTA_CONTA", strip_padding("NM_CONTA"))
     routed = routing.route_distinct_invoices(accounts.distinct(), master, emitted)
     valid = routing.valid_invoices(routed)
-    printable = routing.printable_transactions(routing.route_transactions(stored("transactions")))
+    # Reduced to their keys before the join, so that a heavy account does not land in one task.
+    printable = routing.printable_transactions(routing.route_transactions(store.read("stream_transactions").drop(BATCH)))
+    printed = routing.transaction_keys(printable).join(keys, ["_acct", "_cut"], "left_semi")
     pairs = routing.statement_pairs(valid, stored("customers"), stored("barcodes"))
-    summary = statements.statement_summary_from_pairs(pairs, routing.transaction_keys(printable))
+    summary = statements.statement_summary_from_pairs(pairs, printed)
     # The stream's own statements are kept by invoice.  In the shared summary they
     # replace what earlier loads stored under their keys, and all stay beside each other.
     with store.scratch(summary, "touched") as touched_rows:
@@ -249,9 +253,8 @@ def statement_summary_writer(spark: SparkSession, base_dir: str, store: Store,
     stream = _feeds_stream(spark, base_dir, mark, FEEDS, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        refresh_statements(spark, store, master, batch, epoch)
-        batch.unpersist()
+        with store.scratch(batch, "micro_batch") as rows:
+            refresh_statements(spark, store, master, rows, epoch)
 
     return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", _checkpoint(store, "statement_summary")))
