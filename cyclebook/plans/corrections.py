@@ -115,8 +115,9 @@ def load_supplements(spark: SparkSession, store: Store, supplements: DataFrame,
         F.col("_before").isNull().alias("RECOVERED")), "work_supplement_report")
 
     fix.add_detail(added)
-    recovered = report.filter("RECOVERED").select(F.col("CONTA").alias("_acct"), F.col("DATA_CORTE").alias("_cut"))
-    fix.upsert_summary(statements.statement_summary_from_pairs(pairs, recovered))
+    # Every statement pair of a recovered invoice met a transaction, so it is among the added rows.
+    recovered = report.filter("RECOVERED").select(F.col("CONTA").alias("CONTA_CONTA"), "DATA_CORTE")
+    fix.upsert_summary(statements.statement_summary(added.join(recovered, ["CONTA_CONTA", "DATA_CORTE"], "left_semi")))
     fix.finish(until)
     return report
 

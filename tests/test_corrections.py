@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclebook import config as C
+from cyclebook.operators import statements
 from cyclebook.operators.audits import summary_changes, summary_history
 from cyclebook.plans import corrections, erasure
 from cyclebook.plans import queries as q
@@ -67,6 +68,23 @@ def test_corrections_add_once_in_any_order(spark, small, monkeypatch):
     assert contents(other) == corrected and keys_without_gaps(other)
 
 
+def test_recovered_summary_reads_only_the_added_rows(spark, small, monkeypatch):
+    run = finished_load(spark, small, "recovered-summary")
+    before = bag(run.store.read("statement_summary").collect())
+    pairs = run.store.read("work_statement_pairs").drop(statements.IN_SUMMARY)
+    expected = statements.statement_summary_from_pairs
+
+    def refuse(*_):
+        raise AssertionError("all statement pairs were read again")
+
+    monkeypatch.setattr(statements, "statement_summary_from_pairs", refuse)
+    report = corrections.load_supplements(spark, run.store, read_table(spark, small, "supplement_transactions"))
+    recovered = report.filter("RECOVERED").select(F.col("CONTA").alias("_acct"), F.col("DATA_CORTE").alias("_cut"))
+    after = bag(run.store.read("statement_summary").collect())
+    wanted = expected(pairs, recovered).select(run.store.read("statement_summary").columns)
+    assert after - before == bag(wanted.collect()) and (after - before).total() > 0 and not before - after
+
+
 def test_corrections_need_a_finished_load(spark, small):
     run = q.open_run(spark, small, label="empty")
     with pytest.raises(RuntimeError, match="no recorded load"):
