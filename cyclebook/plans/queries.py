@@ -23,6 +23,7 @@ from cyclebook.config import RunSettings, as_utc
 from cyclebook.operators import (audits, cards, controls, documents, files, incremental, invariants, reports, routing,
                                  serials, sketches)
 from cyclebook.operators.incremental import read_mark
+from cyclebook.operators.keys import distinct_keys
 from cyclebook.operators.staging import stage, stage_rows
 from cyclebook.plans import backfill, corrections, daily_load, erasure
 from cyclebook.plans.daily_load import LoadRun
@@ -268,12 +269,11 @@ STORED_TABLES = ("statement_summary", "statement_detail", "unknown_accounts", "s
 def _keys_ok(store: Store) -> bool:
     if not store.exists(daily_load.DETAIL):
         return True
-    s = store.read(daily_load.DETAIL).agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("SERNO").alias("d"),
-        F.min("SERNO").alias("lo"), F.max("SERNO").alias("hi")).first()
+    detail = store.read(daily_load.DETAIL)
+    s = detail.agg(F.count(F.lit(1)).alias("n"), F.min("SERNO").alias("lo"), F.max("SERNO").alias("hi")).first()
     if s["n"] == 0:
         return True
-    return (s["n"] == s["d"] and s["lo"] == C.DETAIL_KEY_BASE + 1
+    return (s["n"] == distinct_keys(detail, "SERNO") and s["lo"] == C.DETAIL_KEY_BASE + 1
             and s["hi"] == C.DETAIL_KEY_BASE + s["n"])
 
 

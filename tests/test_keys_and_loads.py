@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclebook import config as C
-from cyclebook.operators.keys import global_rank
+from cyclebook.operators.keys import distinct_keys, global_rank
 from cyclebook.plans import daily_load, queries as q
 from cyclebook.session import new_store_dir
 from cyclebook.sinks.store import Store
@@ -52,6 +52,13 @@ def test_detail_keys_leave_no_checkpoint_behind(spark, small):
     assert not os.listdir(os.path.join(run.store.root, "_staging"))
 
 
+def test_distinct_keys_are_counted_exactly(spark):
+    base = C.DETAIL_KEY_BASE
+    keys = spark.range(base - 40000, base + 40000).union(spark.range(base, base + 7)).union(spark.sql("select -5L union all select null"))
+    assert distinct_keys(keys, "id") == keys.select("id").distinct().count() - 1 == 80001
+    assert distinct_keys(keys.filter("id is null"), "id") == 0
+
+
 def test_detail_rows_equal_statement_rows(spark, small):
     run = q.open_run(spark, small)
     ready = run.routed_statements.filter(F.col("ROUTE_GROUP") == C.ROUTE_STATEMENT).count()
